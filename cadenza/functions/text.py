@@ -22,7 +22,7 @@ def normalize_key(col) -> Column:
     folded = F.regexp_replace(folded, "ß", "ss")
     folded = F.regexp_replace(folded, "ſ", "s")
     folded = F.regexp_replace(folded, "ς", "σ")
-    return F.trim(F.regexp_replace(folded, r"(?U)\s+", " "), " ")
+    return F.trim(F.regexp_replace(folded, r"(?U)\s+", " "), F.lit(" "))
 
 
 def state_of_location(col) -> Column:
