@@ -18,10 +18,8 @@ def normalize_key(col) -> Column:
     ``ß``/``ſ`` and final-sigma rewrites make it agree with full case folding
     for the letters that folding treats differently.
     """
-    folded = F.lower(_c(col))
-    folded = F.regexp_replace(folded, "ß", "ss")
-    folded = F.regexp_replace(folded, "ſ", "s")
-    folded = F.regexp_replace(folded, "ς", "σ")
+    folded = F.translate(F.lower(_c(col)), "ſς", "sσ")
+    folded = F.replace(folded, F.lit("ß"), F.lit("ss"))
     return F.trim(F.regexp_replace(folded, r"(?U)\s+", " "), F.lit(" "))
 
 
