@@ -147,20 +147,24 @@ def load_staging(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return table_counts(spark, paths)
 
 
-def load_star(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage, then write users, songs, artists, time and songplays (each emptied
-    first).  The fact is checked for NULL required columns before it is
-    written; tables loaded before a failed check stay loaded."""
+def load_star(spark: SparkSession, input_dir: str, output_dir: str | None = None, reset: bool = True) -> DataFrame:
+    """Stage, then write users, songs, artists, time and songplays.
+
+    With ``reset`` every table is emptied first, so a rerun gives the same
+    tables; without it each statement appends, as an insert-select does, and
+    a rerun adds a second copy.  The fact is checked for NULL required columns
+    before it is written; tables loaded before a failed check stay loaded."""
     out = (output_dir or work_dir(spark, "warehouse")).rstrip("/")
+    mode = "overwrite" if reset else "append"
     load_staging(spark, input_dir, out)
     ev = spark.read.schema(STAGING_EVENTS).parquet(f"{out}/staging_events")
     sg = spark.read.schema(STAGING_SONGS).parquet(f"{out}/staging_songs")
     paths = {name: f"{out}/{name}" for name in ("users", "songs", "artists", "time", "songplays")}
-    users(ev).write.mode("overwrite").parquet(paths["users"])
-    songs(sg).write.mode("overwrite").parquet(paths["songs"])
-    artists(sg).write.mode("overwrite").parquet(paths["artists"])
-    time_dim(ev).write.mode("overwrite").parquet(paths["time"])
-    songplays(ev, sg).write.mode("overwrite").parquet(paths["songplays"])
+    users(ev).write.mode(mode).parquet(paths["users"])
+    songs(sg).write.mode(mode).parquet(paths["songs"])
+    artists(sg).write.mode(mode).parquet(paths["artists"])
+    time_dim(ev).write.mode(mode).parquet(paths["time"])
+    songplays(ev, sg).write.mode(mode).parquet(paths["songplays"])
     return table_counts(spark, paths)
 
 
