@@ -4,7 +4,8 @@
 without a global sort or a single-partition window: every row first gets
 ``monotonically_increasing_id`` on a deterministic scan (partition index in
 the upper bits, position in the partition below), the per-partition counts
-(one small row per partition) become offsets, and each row adds its offset.
+(one small row per partition) become running offsets, and each row adds its
+partition's offset through a broadcast join.
 Inputs that are not a deterministic narrow plan over files are first staged
 as Parquet in the shared work folder so that a recomputed task reproduces the
 same numbering.
@@ -12,9 +13,7 @@ same numbering.
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.session import work_dir
@@ -39,19 +38,21 @@ def dense_ids(df: DataFrame, id_col: str, start: int = 1, deterministic: bool =
 
     Set ``deterministic`` when ``df`` is a narrow plan over a file scan (no
     shuffle), so the same partitioning and row order are reproduced on every
-    evaluation; otherwise the rows are staged first.
+    evaluation; otherwise the rows are staged first.  The offsets table has
+    one row per partition, so broadcasting it is bounded by the partition
+    count, never by the data.
     """
     base = df if deterministic else stage(df, f"ids-{id_col}")
     with_mid = base.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), _LOW_BITS)
-    counts = {r["p"]: r["n"] for r in with_mid.groupBy(part.alias("p")).count().withColumnRenamed("count", "n")
-              .collect()}
-    n_parts = max(counts) + 1 if counts else 0
-    sizes = [counts.get(i, 0) for i in range(n_parts)]
-    offsets = [start + o for o in accumulate([0] + sizes[:-1])] if sizes else []
-    offset_arr = F.array(*[F.lit(o).cast("long") for o in offsets]) if offsets else F.array().cast("array<bigint>")
-    local = F.col("_mid") - F.shiftleft(part, _LOW_BITS)
-    return with_mid.withColumn(id_col, F.element_at(offset_arr, (part + 1).cast("int")) + local).drop("_mid")
+    with_mid = with_mid.withColumn("_part", F.shiftright(F.col("_mid"), _LOW_BITS))
+    counts = with_mid.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # A window without partitioning over one row per input partition.
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select("_part", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_part"), _LOW_BITS)
+    numbered = with_mid.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(id_col, F.lit(start).cast("bigint") + F.col("_offset") + local) \
+        .drop("_mid", "_part", "_offset")
 
 
 def sparse_ids(df: DataFrame, id_col: str) -> DataFrame:

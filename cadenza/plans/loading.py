@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.filters import is_play, plays
-from cadenza.operators.keys import dense_ids
+from cadenza.operators.keys import dense_ids, stage
 from cadenza.plans import keyed
 from cadenza.session import work_dir
 from cadenza.sources.tables import read_input
@@ -81,11 +81,16 @@ def merge_users(current: DataFrame, batch_plays: DataFrame) -> DataFrame:
         stored.alias("_stored"), first.alias("_first"), last.alias("_last"))
 
 
-def file_batches(log: DataFrame, files_per_batch: int) -> list[list[str]]:
-    """Log file names in ascending order, cut into consecutive batches.  Only
-    the distinct names travel to the driver, never rows."""
-    names = [r.log_file for r in log.select("log_file").distinct().orderBy("log_file").collect()]
-    return [names[i:i + files_per_batch] for i in range(0, len(names), files_per_batch)]
+def file_batches(log: DataFrame, files_per_batch: int) -> tuple[DataFrame, int]:
+    """(log_file, batch): log files in ascending order cut into consecutive
+    batches of ``files_per_batch``, staged to shared storage, and the number
+    of batches.  The numbering window runs over one row per file."""
+    files = log.select("log_file").distinct()
+    ranked = files.select("log_file", ((F.row_number().over(Window.orderBy("log_file")) - 1)
+                                       / files_per_batch).cast("int").alias("batch"))
+    mapping = stage(ranked, "log-file-batches")
+    count = mapping.agg(F.max("batch")).first()[0]
+    return mapping, (count + 1 if count is not None else 0)
 
 
 def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None = None,
@@ -112,10 +117,13 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
     done = committed_batches(spark, root)
     users = (spark.read.parquet(_batch_path(root, "users", done[-1])) if done
              else prior_users(read_input(spark, input_dir, "user_dim_prior")))
-    for number, files in enumerate(file_batches(log, files_per_batch)):
+    mapping, batches = file_batches(log, files_per_batch)
+    for number in range(batches):
         if number in done:
             continue
-        batch_plays = plays(log.where(F.col("log_file").isin(files)))
+        # At most files_per_batch names: a broadcast bounded by the batch size.
+        batch_files = F.broadcast(mapping.where(F.col("batch") == number).select("log_file"))
+        batch_plays = plays(log.join(batch_files, "log_file", "left_semi"))
         seen = _read_batches(spark, root, "time", [b for b in done if b < number], time_like)
         new_time = keyed.time_dim(batch_plays).join(seen.select("start_time"), "start_time", "left_anti")
         new_time.write.mode("overwrite").parquet(_batch_path(root, "time", number))
@@ -131,7 +139,7 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
             "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
             F.col("userAgent").alias("user_agent"))
         fact.write.mode("overwrite").parquet(_batch_path(root, "songplays", number))
-        spark.createDataFrame([(number, len(files))], "batch int, files int") \
+        mapping.where(F.col("batch") == number).groupBy("batch").agg(F.count(F.lit(1)).alias("files")) \
             .write.mode("append").parquet(f"{root}/_commits")
         done.append(number)
     return star_counts(spark, root)
