@@ -17,6 +17,7 @@ from cadenza.operators.keys import stage
 from cadenza.operators.merge import first_per_key, insert_ignore, upsert_columns, upsert_rows
 from cadenza.plans import keyed
 from cadenza.session import work_dir
+from cadenza.sinks import path_exists
 from cadenza.sources.json_text import parse_song_lines
 from cadenza.sources.tables import read_input
 
@@ -84,13 +85,6 @@ def upsert_users(prior: DataFrame, log: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _batch(spark: SparkSession, input_dir: str) -> DataFrame:
     return accepted_songs(classify(read_input(spark, input_dir, "song_drop_lines")))
 
@@ -124,7 +118,7 @@ def catalog_drop_ingest(spark: SparkSession, input_dir: str, output_dir: str | N
     (classified.where(F.col("status") == "rejected").select("file_path", "line_no", "line", "reason")
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
     songs_path = f"{out}/songs"
-    if _exists(spark, songs_path):
+    if path_exists(spark, songs_path):
         target = spark.read.parquet(songs_path).select(*SONG_COLUMNS)
     else:
         target = keyed.songs(read_input(spark, input_dir, "song_catalog"))

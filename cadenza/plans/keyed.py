@@ -19,6 +19,7 @@ from cadenza.operators.keys import dense_ids
 from cadenza.operators.merge import first_per_key
 from cadenza.operators.ranking import top_k_per_group
 from cadenza.session import work_dir
+from cadenza.sinks import table_counts
 from cadenza.sources.tables import read_input
 
 RECORD_ORDER = ["song_file", "record_no"]
@@ -216,16 +217,6 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str | None = None
     return table_counts(spark, paths)
 
 
-def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """table_name and row_count of each written Parquet folder."""
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("table_name"), "row_count") for name, p in paths.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # Reference SQL (DuckDB dialect, tables as views under their input names).
 
 KEYED_SONGS_SQL = """

@@ -21,24 +21,19 @@ from cadenza.operators.filters import is_play, plays
 from cadenza.operators.keys import dense_ids, stage
 from cadenza.plans import keyed
 from cadenza.session import work_dir
+from cadenza.sinks import path_exists
 from cadenza.sources.tables import read_input
 
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _batch_path(root: str, table: str, batch: int) -> str:
     return f"{root}/{table}/batch={batch:05d}"
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     path = f"{root}/_commits"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return []
     return sorted(r.batch for r in spark.read.parquet(path).select("batch").distinct().collect())
 
@@ -105,7 +100,7 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
     root = (output_dir or work_dir(spark, "incremental")).rstrip("/")
     log = read_input(spark, input_dir, "play_log")
     catalog = read_input(spark, input_dir, "song_catalog")
-    if not _exists(spark, f"{root}/songs"):
+    if not path_exists(spark, f"{root}/songs"):
         keyed.songs(catalog).write.mode("overwrite").parquet(f"{root}/songs")
         keyed.artists(catalog).write.mode("overwrite").parquet(f"{root}/artists")
     songs = spark.read.parquet(f"{root}/songs")
@@ -187,7 +182,7 @@ def resume_load(spark: SparkSession, input_dir: str, output_dir: str | None = No
     log = read_input(spark, input_dir, "play_log")
     ledger = read_input(spark, input_dir, "load_commits").where(F.col("committed_at").isNotNull()) \
         .select("log_file")
-    if _exists(spark, f"{root}/commits"):
+    if path_exists(spark, f"{root}/commits"):
         ledger = ledger.unionByName(spark.read.parquet(f"{root}/commits").select("log_file"))
     pending = log.select("log_file").distinct().join(ledger.distinct(), "log_file", "left_anti")
     rows = log.join(pending, "log_file", "left_semi")

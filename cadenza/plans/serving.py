@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import strict_number
 from cadenza.operators.merge import last_per_key
-from cadenza.plans.keyed import table_counts
 from cadenza.schemas import CSV_EVENT, EXTRACT, EXTRACT_FIELDS
 from cadenza.session import work_dir
+from cadenza.sinks import table_counts
 from cadenza.sources.csv_text import parse_lines, read_quoted_csv, write_quoted_csv
 from cadenza.sources.tables import read_input
 

@@ -16,9 +16,9 @@ from cadenza.functions import time as T
 from cadenza.operators.filters import known_user_plays, plays
 from cadenza.operators.keys import dense_ids
 from cadenza.operators.quality import duplicate_keys, orphan_references, require_not_null
-from cadenza.plans.keyed import table_counts
 from cadenza.schemas import STAGING_EVENTS, STAGING_SONGS
 from cadenza.session import work_dir
+from cadenza.sinks import table_counts
 from cadenza.sources.tables import read_input
 
 FACT_REQUIRED = ["ts", "userId", "level", "sessionId", "location", "userAgent"]

@@ -1,4 +1,4 @@
-"""Catalog registration of written tables.
+"""Written tables: existence checks, row counts and catalog registration.
 
 Loaders write Parquet folders; ``register_tables`` exposes them as external
 tables of one database, so the star can be queried with Spark SQL
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -38,3 +39,20 @@ def register_tables(spark: SparkSession, database: str, paths: dict[str, str], r
         spark.sql(f"CREATE TABLE {t} ({columns}) USING parquet LOCATION '{escaped}'")
         names.append(f"{database}.{table}")
     return names
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """table_name and row_count of each written Parquet folder, read back."""
+    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count") for name, p in paths.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -9,7 +9,6 @@ rows, and readers of the table only see committed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadenza.operators.filters import is_play
 from cadenza.streaming.log_stream import distinct_rows, read_log_stream, run_to_end
