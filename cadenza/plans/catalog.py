@@ -127,7 +127,7 @@ def catalog_drop_ingest(spark: SparkSession, input_dir: str, output_dir: str | N
     return ingest_report(classified)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their input names).
+# Expected-result SQL (DuckDB dialect, tables as views under their input names).
 
 _CLASSIFY_CTE = """
 WITH l AS (SELECT file_path, line_no, line, json_valid(line) AND json_type(line) = 'OBJECT' AS obj

@@ -217,7 +217,7 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str | None = None
     return table_counts(spark, paths)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their input names).
+# Expected-result SQL (DuckDB dialect, tables as views under their input names).
 
 KEYED_SONGS_SQL = """
 SELECT song_id, title, artist_id, year, duration FROM (

@@ -201,7 +201,7 @@ def restart_after_stop(spark: SparkSession, input_dir: str, output_dir: str | No
     return resume_load(spark, input_dir, output_dir)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their input names).
+# Expected-result SQL (DuckDB dialect, tables as views under their input names).
 
 INCREMENTAL_LOG_LOAD_SQL = """
 SELECT 'time' AS table_name, count(DISTINCT ts) AS row_count FROM play_log WHERE page = 'NextSong'

@@ -213,7 +213,7 @@ def song_listeners(spark: SparkSession, input_dir: str, title: str | None = None
     return listeners(by_title(ext), title)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their input names).
+# Expected-result SQL (DuckDB dialect, tables as views under their input names).
 # A CSV line is split with a quoted-field pattern; quotes are then removed and
 # doubled quotes undone.
 

@@ -173,7 +173,7 @@ def star_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return key_audit(songs(sg), artists(sg), users(ev), time_dim(ev), songplays(ev, sg, check=False))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their input names).
+# Expected-result SQL (DuckDB dialect, tables as views under their input names).
 
 WAREHOUSE_SONGS_SQL = "SELECT song_id, title, artist_id, year, duration FROM song_catalog"
 

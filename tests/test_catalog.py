@@ -16,7 +16,7 @@ CASES = [
 
 @pytest.mark.parametrize("build,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, build, sql):
+def test_matches_expected_sql(spark, data_root, folder, build, sql):
     path = os.path.join(data_root, folder)
     assert_matches_sql(build(spark, path), path, sql)
 

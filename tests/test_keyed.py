@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("build,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, build, sql):
+def test_matches_expected_sql(spark, sf001, build, sql):
     assert_matches_sql(build(spark, sf001), sf001, sql)
 
 

@@ -25,7 +25,7 @@ def test_any_batch_split_gives_the_one_shot_tables(spark, sf0001, tmp_path):
     assert a[2] == fact
 
 
-def test_counts_match_reference_sql(spark, sf0001, tmp_path):
+def test_counts_match_expected_sql(spark, sf0001, tmp_path):
     assert_matches_sql(loading.load_incremental(spark, sf0001, str(tmp_path), files_per_batch=40), sf0001,
                        loading.INCREMENTAL_LOG_LOAD_SQL)
 
