@@ -38,6 +38,18 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(r.batch for r in spark.read.parquet(path).select("batch").distinct().collect())
 
 
+def committed_fact_rows(spark: SparkSession, root: str, before: int) -> int:
+    """Fact rows of the committed batches numbered below ``before``, from the
+    commit records (one small row per batch), so ids continue without
+    rereading earlier facts."""
+    path = f"{root}/_commits"
+    if not path_exists(spark, path):
+        return 0
+    total = (spark.read.parquet(path).where(F.col("batch") < before).dropDuplicates(["batch"])
+             .agg(F.sum("fact_rows")).first()[0])
+    return int(total or 0)
+
+
 def _read_batches(spark: SparkSession, root: str, table: str, batches: Sequence[int], like: DataFrame) -> DataFrame:
     paths = [_batch_path(root, table, b) for b in batches]
     if not paths:
@@ -107,7 +119,6 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
     artists = spark.read.parquet(f"{root}/artists")
     lookup = keyed.song_lookup(songs, artists)
     time_like = keyed.time_dim(log.limit(0))
-    fact_like = keyed.songplays(log.limit(0), songs.limit(0), artists.limit(0))
 
     done = committed_batches(spark, root)
     users = (spark.read.parquet(_batch_path(root, "users", done[-1])) if done
@@ -119,13 +130,18 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
         # At most files_per_batch names: a broadcast bounded by the batch size.
         batch_files = F.broadcast(mapping.where(F.col("batch") == number).select("log_file"))
         batch_plays = plays(log.join(batch_files, "log_file", "left_semi"))
+        # Earlier instants can only collide within this batch's time range; the
+        # range filter lets Parquet statistics skip the files of other periods.
+        lo, hi = batch_plays.agg(F.min("ts"), F.max("ts")).first()
         seen = _read_batches(spark, root, "time", [b for b in done if b < number], time_like)
+        if lo is not None:
+            seen = seen.where(F.col("start_time").between(float(lo), float(hi)))
         new_time = keyed.time_dim(batch_plays).join(seen.select("start_time"), "start_time", "left_anti")
         new_time.write.mode("overwrite").parquet(_batch_path(root, "time", number))
         users = merge_users(users, batch_plays)
         users.write.mode("overwrite").parquet(_batch_path(root, "users", number))
         users = spark.read.parquet(_batch_path(root, "users", number))
-        so_far = _read_batches(spark, root, "songplays", [b for b in done if b < number], fact_like).count()
+        so_far = committed_fact_rows(spark, root, number)
         p = batch_plays.select("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist",
                                "length")
         numbered = dense_ids(p, "songtable_id", start=so_far + 1, deterministic=True)
@@ -134,7 +150,8 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
             "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
             F.col("userAgent").alias("user_agent"))
         fact.write.mode("overwrite").parquet(_batch_path(root, "songplays", number))
-        mapping.where(F.col("batch") == number).groupBy("batch").agg(F.count(F.lit(1)).alias("files")) \
+        fact_rows = spark.read.parquet(_batch_path(root, "songplays", number)).count()
+        spark.createDataFrame([(number, fact_rows)], "batch int, fact_rows bigint") \
             .write.mode("append").parquet(f"{root}/_commits")
         done.append(number)
     return star_counts(spark, root)
