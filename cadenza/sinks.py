@@ -2,9 +2,9 @@
 
 Loaders write Parquet folders; ``register_tables`` exposes them as external
 tables of one database, so the star can be queried with Spark SQL
-(``SELECT ... FROM keyed.songplays``).  With ``reset`` the database is
-dropped and recreated first (the tables' files are not touched: they are
-external).
+(``SELECT ... FROM keyed.songplays``).  Re-registering replaces only external
+table definitions (their files are untouched); a managed table of the same
+name is never dropped.
 """
 
 from __future__ import annotations
@@ -23,16 +23,19 @@ def _ident(name: str) -> str:
     return f"`{name}`"
 
 
-def register_tables(spark: SparkSession, database: str, paths: dict[str, str], reset: bool = False) -> list[str]:
-    """Create ``database`` and one external Parquet table per written folder."""
+def register_tables(spark: SparkSession, database: str, paths: dict[str, str]) -> list[str]:
+    """Create ``database`` if needed and one external Parquet table per
+    written folder, replacing earlier definitions of those tables."""
     db = _ident(database)
-    if reset:
-        spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     names = []
     for table, path in paths.items():
         t = f"{db}.{_ident(table)}"
-        spark.sql(f"DROP TABLE IF EXISTS {t}")
+        if spark.catalog.tableExists(f"{database}.{table}"):
+            kind = spark.sql(f"DESCRIBE TABLE EXTENDED {t}").where("col_name = 'Type'").first()
+            if kind is None or kind["data_type"].upper() != "EXTERNAL":
+                raise ValueError(f"{database}.{table} exists and is not an external table; not replacing it")
+            spark.sql(f"DROP TABLE {t}")
         schema = spark.read.parquet(path).schema
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         escaped = path.replace("'", "\\'")

@@ -51,8 +51,20 @@ def test_written_star_is_queryable_with_sql(spark, sf0001, tmp_path):
     from cadenza.sinks import register_tables
     out = str(tmp_path / "keyed")
     keyed.load_star(spark, sf0001, out)
-    names = register_tables(spark, "keyed_test", {t: f"{out}/{t}" for t in ("songs", "songplays")}, reset=True)
+    names = register_tables(spark, "keyed_test", {t: f"{out}/{t}" for t in ("songs", "songplays")})
+    assert register_tables(spark, "keyed_test", {"songs": f"{out}/songs"}) == ["keyed_test.songs"]
     assert names == ["keyed_test.songs", "keyed_test.songplays"]
     n = spark.sql("SELECT count(*) FROM keyed_test.songplays p JOIN keyed_test.songs s USING (song_id)").first()[0]
     matched = spark.read.parquet(f"{out}/songplays").where("song_id IS NOT NULL").count()
     assert n == matched
+
+
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    import pytest
+    from cadenza.sinks import register_tables
+    spark.sql("CREATE DATABASE IF NOT EXISTS keep_test")
+    spark.range(3).write.mode("overwrite").saveAsTable("keep_test.kept")
+    spark.range(1).write.parquet(str(tmp_path / "other"))
+    with pytest.raises(ValueError, match="not an external table"):
+        register_tables(spark, "keep_test", {"kept": str(tmp_path / "other")})
+    assert spark.table("keep_test.kept").count() == 3
