@@ -1,6 +1,6 @@
 """Command-line entry point for ``spark-submit``.
 
-    spark-submit --py-files cadenza.zip -m cadenza keyed-star --input /data/music --output /warehouse/keyed
+    spark-submit --py-files cadenza.zip cadenza/__main__.py keyed-star --input /data/music --output /warehouse/keyed
     python -m cadenza session-summary --input /data/music --output /reports/sessions
 
 Loaders write their tables under ``--output`` and print the per-table row
