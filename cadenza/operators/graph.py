@@ -28,13 +28,14 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
         group_min = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         proposed = m.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("pl"))
         new = labels.join(proposed, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
+            "n", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
         hop = new.select(F.col("n").alias("label"), F.col("label").alias("hop_label"))
         new = new.join(hop, "label", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("hop_label"), F.col("label"))).alias("label"))
-        new = stage(new, f"cc-labels-{i}")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).count()
-        labels = new
+            "n", "old", F.least(F.col("label"), F.coalesce(F.col("hop_label"), F.col("label"))).alias("label"))
+        new = stage(new.withColumn("changed", F.col("label") != F.col("old")), f"cc-labels-{i}")
+        changed = new.where(F.col("changed")).count()
+        labels = new.select("n", "label")
         if changed == 0:
             break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
