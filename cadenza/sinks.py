@@ -59,3 +59,25 @@ def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def jdbc_options(url: str, table: str, batch_size: int = 10_000, partitions: int = 8,
+                 isolation: str = "READ_COMMITTED", extra: dict[str, str] | None = None) -> dict[str, str]:
+    """Writer options for a parallel, batched JDBC insert: ``partitions``
+    concurrent connections, each sending ``batch_size`` rows per round trip."""
+    opts = {"url": url, "dbtable": table, "batchsize": str(batch_size), "numPartitions": str(partitions),
+            "isolationLevel": isolation}
+    opts.update(extra or {})
+    return opts
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 10_000,
+               partitions: int = 8, extra: dict[str, str] | None = None) -> None:
+    """Insert the rows of ``df`` into a relational table in parallel batches.
+
+    At most ``partitions`` tasks write at once (Spark coalesces to that many
+    connections), each committing its batch of inserts; the database's own
+    keys and constraints still apply.  Credentials and the driver class go in
+    ``extra`` (``user``, ``password``, ``driver``)."""
+    (df.write.format("jdbc").mode(mode)
+     .options(**jdbc_options(url, table, batch_size, partitions, extra=extra)).save())

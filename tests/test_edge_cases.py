@@ -68,3 +68,11 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path):
     with pytest.raises(ValueError, match="not an external table"):
         register_tables(spark, "keep_test", {"kept": str(tmp_path / "other")})
     assert spark.table("keep_test.kept").count() == 3
+
+
+def test_jdbc_writer_options_batch_and_bound_connections():
+    from cadenza.sinks import jdbc_options
+    opts = jdbc_options("jdbc:postgresql://db/music", "songplays", batch_size=5000, partitions=4,
+                        extra={"user": "loader"})
+    assert opts["batchsize"] == "5000" and opts["numPartitions"] == "4"
+    assert opts["dbtable"] == "songplays" and opts["user"] == "loader"
