@@ -16,15 +16,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cadenza.operators.filters import is_play, plays
 from cadenza.operators.keys import dense_ids, stage
 from cadenza.plans import keyed
+from cadenza.schemas import PLAY_LOG
 from cadenza.session import work_dir
 from cadenza.sinks import path_exists
 from cadenza.sources.tables import read_input
 
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
+RESTART_FACT_COLUMNS = ["log_file", "ts", "userId", "level", "sessionId", "location", "userAgent", "song",
+                        "artist", "length"]
 
 
 def _batch_path(root: str, table: str, batch: int) -> str:
@@ -203,13 +207,23 @@ def resume_load(spark: SparkSession, input_dir: str, output_dir: str | None = No
         ledger = ledger.unionByName(spark.read.parquet(f"{root}/commits").select("log_file"))
     pending = log.select("log_file").distinct().join(ledger.distinct(), "log_file", "left_anti")
     rows = log.join(pending, "log_file", "left_semi")
-    plays(rows).select("log_file", "ts", "userId", "level", "sessionId", "location", "userAgent", "song",
-                       "artist", "length").write.mode("overwrite").parquet(f"{root}/songplays/run={run}")
+    plays(rows).select(*RESTART_FACT_COLUMNS).write.mode("overwrite").parquet(f"{root}/songplays/run={run}")
     per_file = rows.groupBy("log_file").agg(F.count_if(is_play()).alias("plays"))
     per_file.write.mode("overwrite").parquet(f"{root}/commits/run={run}")
     return spark.read.parquet(f"{root}/commits/run={run}").select("log_file", "plays")
 
 
+def committed_restart_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact rows of restart runs that recorded their commits.  A run that
+    stopped between writing facts and recording commits left rows no commit
+    covers; its files will be loaded again by the next run, so those rows are
+    not part of the table."""
+    runs = spark.read.parquet(f"{root}/commits").select("run").distinct()
+    schema = StructType([PLAY_LOG[c] for c in RESTART_FACT_COLUMNS] + [StructField("run", StringType())])
+    facts = spark.read.schema(schema).parquet(f"{root}/songplays")
+    return facts.join(F.broadcast(runs), "run", "left_semi").select(*RESTART_FACT_COLUMNS)
+
+
 def incremental_log_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     return load_incremental(spark, input_dir, output_dir)
 

@@ -45,5 +45,15 @@ def test_restart_loads_each_uncommitted_file_once(spark, sf001, tmp_path):
     assert_matches_sql(first, sf001, loading.RESTART_AFTER_STOP_SQL)
     second = loading.resume_load(spark, sf001, root)
     assert second.count() == 0
-    fact = spark.read.parquet(f"{root}/songplays")
+    fact = loading.committed_restart_facts(spark, root)
     assert fact.count() == sum(r.plays for r in first.collect())
+
+
+def test_restart_ignores_facts_of_a_run_that_never_committed(spark, sf001, tmp_path):
+    root = str(tmp_path / "restart")
+    # A run that stopped after writing facts but before recording its commits.
+    read_log = spark.read.parquet(f"{sf001}/play_log.parquet")
+    read_log.where("page = 'NextSong'").limit(5).write.parquet(f"{root}/songplays/run=stopped")
+    loaded = loading.resume_load(spark, sf001, root)
+    fact = loading.committed_restart_facts(spark, root)
+    assert fact.count() == sum(r.plays for r in loaded.collect())
