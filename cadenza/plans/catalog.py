@@ -110,23 +110,46 @@ def users_level_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
 def catalog_drop_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate a delivery, write rejected lines with their reason to
     ``<output_dir>/quarantine`` and upsert accepted songs (last record per
-    song_id wins) into ``<output_dir>/songs``.  An existing songs table there
-    is the merge target; otherwise the keyed songs of the catalogue are.
-    Returns one row per non-empty line."""
+    song_id wins) into the songs table under ``<output_dir>/songs``.
+
+    The songs table is kept as complete snapshots ``songs/version=N``: a run
+    merges into the latest finished snapshot (or, the first time, the keyed
+    songs of the catalogue) and writes the next one, so a run that stops
+    midway never damages the table.  ``current_songs`` reads it.  Returns one
+    row per non-empty line."""
     out = (output_dir or work_dir(spark, "catalog")).rstrip("/")
     classified = stage(classify(read_input(spark, input_dir, "song_drop_lines")), "classified")
     (classified.where(F.col("status") == "rejected").select("file_path", "line_no", "line", "reason")
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    songs_path = f"{out}/songs"
-    if path_exists(spark, songs_path):
-        target = spark.read.parquet(songs_path).select(*SONG_COLUMNS)
-    else:
+    latest = latest_songs_version(spark, out)
+    if latest is None:
         target = keyed.songs(read_input(spark, input_dir, "song_catalog"))
-    merged = stage(apply_upsert_last(target, accepted_songs(classified)), "songs")
-    merged.write.mode("overwrite").parquet(songs_path)
+    else:
+        target = spark.read.parquet(f"{out}/songs/version={latest}").select(*SONG_COLUMNS)
+    merged = apply_upsert_last(target, accepted_songs(classified))
+    merged.write.mode("overwrite").parquet(f"{out}/songs/version={(latest or 0) + 1}")
     return ingest_report(classified)
 
 
+def latest_songs_version(spark: SparkSession, out: str) -> int | None:
+    """Highest songs snapshot whose write finished (it has a _SUCCESS marker)."""
+    version = 1
+    latest = None
+    while path_exists(spark, f"{out}/songs/version={version}"):
+        if path_exists(spark, f"{out}/songs/version={version}/_SUCCESS"):
+            latest = version
+        version += 1
+    return latest
+
+
+def current_songs(spark: SparkSession, out: str) -> DataFrame:
+    """The songs table as of the latest finished ingest."""
+    latest = latest_songs_version(spark, out)
+    if latest is None:
+        raise FileNotFoundError(f"no finished songs snapshot under {out}/songs")
+    return spark.read.parquet(f"{out}/songs/version={latest}").select(*SONG_COLUMNS)
+
+
 # Expected-result SQL (DuckDB dialect, tables as views under their input names).
 
 _CLASSIFY_CTE = """

@@ -68,5 +68,11 @@ def test_ingest_writes_quarantine_and_songs(spark, sf001, tmp_path):
     report = C.catalog_drop_ingest(spark, sf001, str(tmp_path))
     rejected = report.where("status = 'rejected'").count()
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == rejected
-    songs = spark.read.parquet(str(tmp_path / "songs"))
-    assert songs.count() == C.songs_upsert_last(spark, sf001).count()
+    songs = C.current_songs(spark, str(tmp_path))
+    assert sorted(map(tuple, songs.collect()), key=repr) == \
+        sorted(map(tuple, C.songs_upsert_last(spark, sf001).collect()), key=repr)
+    # A second run merges into the first snapshot; the same delivery changes nothing.
+    C.catalog_drop_ingest(spark, sf001, str(tmp_path))
+    assert C.latest_songs_version(spark, str(tmp_path)) == 2
+    again = C.current_songs(spark, str(tmp_path))
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, songs.collect()), key=repr)
