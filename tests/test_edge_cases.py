@@ -62,12 +62,14 @@ def test_written_star_is_queryable_with_sql(spark, sf0001, tmp_path):
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     import pytest
     from cadenza.sinks import register_tables
-    spark.sql("CREATE DATABASE IF NOT EXISTS keep_test")
-    spark.range(3).write.mode("overwrite").saveAsTable("keep_test.kept")
+    import uuid
+    db = f"keep_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / 'db'}'")
+    spark.range(3).write.saveAsTable(f"{db}.kept")
     spark.range(1).write.parquet(str(tmp_path / "other"))
     with pytest.raises(ValueError, match="not an external table"):
-        register_tables(spark, "keep_test", {"kept": str(tmp_path / "other")})
-    assert spark.table("keep_test.kept").count() == 3
+        register_tables(spark, db, {"kept": str(tmp_path / "other")})
+    assert spark.table(f"{db}.kept").count() == 3
 
 
 def test_jdbc_writer_options_batch_and_bound_connections():
