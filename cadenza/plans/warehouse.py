@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import time as T
 from cadenza.operators.filters import known_user_plays, plays
-from cadenza.operators.keys import dense_ids
+from cadenza.operators.keys import dense_ids, stage
 from cadenza.operators.quality import duplicate_keys, orphan_references, require_not_null
 from cadenza.schemas import STAGING_EVENTS, STAGING_SONGS
 from cadenza.session import work_dir
@@ -169,8 +169,14 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str | None = None
 
 
 def star_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Audit the warehouse star built from the inputs.  Each table is built
+    once and staged, so the nine checks read stored tables instead of each
+    rebuilding its own copy."""
     ev, sg = _staged(spark, input_dir)
-    return key_audit(songs(sg), artists(sg), users(ev), time_dim(ev), songplays(ev, sg, check=False))
+    tables = [stage(df, f"audit-{name}") for name, df in (
+        ("songs", songs(sg)), ("artists", artists(sg)), ("users", users(ev)), ("time", time_dim(ev)),
+        ("songplays", songplays(ev, sg, check=False)))]
+    return key_audit(*tables)
 
 
 # Expected-result SQL (DuckDB dialect, tables as views under their input names).
