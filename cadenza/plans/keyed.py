@@ -98,29 +98,40 @@ def songplays(log: DataFrame, songs_df: DataFrame, artists_df: DataFrame) -> Dat
         F.col("userAgent").alias("user_agent"))
 
 
-def resolved_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Plays with the keyed song resolution (song_id, artist_id, matched title)."""
-    p = plays(log).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length")
-    return resolve_plays(p, song_lookup(songs(catalog), artists(catalog)))
+# ---------------------------------------------------------------- queries
 
 
-# ---------------------------------------------------------------- queries
+def matched_play_counts(log: DataFrame, catalog: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Plays resolved by the keyed rule, counted per matched title (and ``by``).
+
+    Plays are first counted per (song, artist, length) and ``by`` with a
+    map-side-combined aggregate, so the lookup join sees distinct triples
+    rather than every play.  The title of a resolved song equals the play's
+    song text, because resolution requires it.
+    """
+    by = by or []
+    counts = plays(log).groupBy(*by, "song", "artist", "length").agg(F.count(F.lit(1)).alias("_n"))
+    lk = song_lookup(songs(catalog), artists(catalog)).select(
+        F.col("title").alias("_title"), F.col("artist_name").alias("_artist"), F.col("duration").alias("_duration"))
+    cond = ((F.col("song") == F.col("_title")) & (F.col("artist") == F.col("_artist"))
+            & (F.col("length") == F.col("_duration")))
+    return counts.join(lk, cond, "inner").select(*by, F.col("_title").alias("title"), "_n")
 
 
 def popular_song_counts(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Top-k titles by resolved plays; ranks follow plays desc, then title."""
-    matched = resolved_plays(log, catalog).where(F.col("song_id").isNotNull())
-    counts = matched.groupBy(F.col("_title").alias("title")).agg(F.count(F.lit(1)).alias("plays"))
+    counts = (matched_play_counts(log, catalog).groupBy("title")
+              .agg(F.sum("_n").cast("bigint").alias("plays")))
     ranked = top_k_per_group(counts, [], [F.col("plays").desc(), F.col("title").asc()], k)
     return ranked.select("rank", "title", "plays")
 
 
 def popular_song_counts_by_gender(log: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """Top-k titles per listener gender (from the keyed users dimension)."""
-    matched = resolved_plays(log, catalog).where(F.col("song_id").isNotNull())
+    per_user = matched_play_counts(log, catalog, ["userId"])
     user_gender = users(log).select(F.col("userId").alias("_uid"), "gender")
-    with_gender = matched.join(user_gender, F.col("userId").cast("int") == F.col("_uid"), "left")
-    counts = with_gender.groupBy("gender", F.col("_title").alias("title")).agg(F.count(F.lit(1)).alias("plays"))
+    with_gender = per_user.join(user_gender, F.col("userId").cast("int") == F.col("_uid"), "left")
+    counts = with_gender.groupBy("gender", "title").agg(F.sum("_n").cast("bigint").alias("plays"))
     ranked = top_k_per_group(counts, ["gender"], [F.col("plays").desc(), F.col("title").asc()], k)
     return ranked.select("gender", "rank", "title", "plays")
 
