@@ -3,20 +3,17 @@
 ``try_parse_json`` turns each line into a VARIANT once; every field is then
 read with its JSON type checked (``schema_of_variant``), so a value of the
 wrong type is recognised instead of silently cast.  Keys match with exact
-case.  Whether a line is exactly one JSON object (nothing after it) is the one
-rule Spark's parsers do not enforce; it is checked by a vectorised pandas UDF
-over Arrow batches.
+case.  A JSON parser stops after the first value, so "exactly one object,
+nothing after it" is checked by parsing the line wrapped in ``[...]`` as an
+array under strict JSON options: trailing text makes the array invalid and a
+second value makes it longer than one.  A line with a repeated key is not
+accepted as an object.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
 
 # Fields of a song record and the JSON kind each must have.
 SONG_FIELD_KINDS = {
@@ -27,21 +24,14 @@ SONG_FIELD_KINDS = {
 SPARK_TYPE = {"string": "string", "number": "double", "integer": "int"}
 
 
-def _reject_constant(name):
-    raise ValueError(f"not JSON: {name}")
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
-@pandas_udf(BooleanType())
-def is_one_json_object(lines: pd.Series) -> pd.Series:
+def is_one_json_object(line: Column) -> Column:
     """True when the text is exactly one JSON object (strict JSON, no trailing data)."""
-    def check(text):
-        if text is None:
-            return False
-        try:
-            return isinstance(json.loads(text, parse_constant=_reject_constant), dict)
-        except ValueError:
-            return False
-    return lines.map(check).astype(bool)
+    as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", STRICT_JSON)
+    is_object = F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT")
+    return F.coalesce((F.size(as_array) == 1) & is_object, F.lit(False))
 
 
 def _kind_ok(type_name: Column, kind: str) -> Column:

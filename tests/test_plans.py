@@ -3,7 +3,7 @@ filters and column pruning pushed into the Parquet scans."""
 
 import pytest
 
-from cadenza.plans import activity, approximate, keyed, lake, reports, serving, warehouse
+from cadenza.plans import activity, approximate, catalog, keyed, lake, reports, serving, warehouse
 
 BUILDERS = [
     keyed.keyed_songs, keyed.keyed_users, keyed.keyed_songplays, keyed.popular_songs_by_gender,
@@ -12,7 +12,8 @@ BUILDERS = [
     activity.user_level_history, activity.upgrade_conversions, activity.monthly_cohort_retention,
     activity.churned_users, reports.duplicate_event_report, reports.normalized_song_match,
     reports.play_song_match_report, approximate.approx_distinct_listeners,
-    approximate.approx_session_length_quantiles,
+    approximate.approx_session_length_quantiles, catalog.drop_first_records, catalog.songs_upsert_last,
+    catalog.songs_insert_ignore,
 ]
 
 
