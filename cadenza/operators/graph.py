@@ -6,16 +6,32 @@ group size): every step joins the memberships with one value per node or per
 group and aggregates, so each iteration is linear in the memberships.
 Iteration results are staged as Parquet in the shared work folder, which cuts
 the lineage and survives the loss of executors.
+
+The memberships are read in every round, joined once by node and once by
+group.  They are kept as two persisted copies, hash-partitioned by node and by
+group, so each round shuffles only the small per-node or per-group values
+toward them, never the memberships themselves.  A lost cached block is
+recomputed from the staged Parquet.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.keys import stage
 
 
+def _partitioned_copies(m: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Memberships hash-partitioned by node and by group, persisted.  An
+    explicit partition count keeps the layout fixed for every round."""
+    parts = int(m.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_node = m.repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
+    by_group = m.repartition(parts, "g").persist(StorageLevel.MEMORY_AND_DISK)
+    return by_node, by_group
+
+
 def connected_components(members: DataFrame, node: str = "node", group: str = "group",
                          max_iterations: int = 100) -> DataFrame:
     """(node, component): component is the smallest node id of the node's
@@ -23,10 +39,11 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
     pointer jumping (a node adopts its label's label) to shorten chains."""
     m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     m = stage(m, "cc-members")
+    by_node, by_group = _partitioned_copies(m)
     labels = m.select("n").distinct().withColumn("label", F.col("n"))
     for i in range(max_iterations):
-        group_min = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        proposed = m.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("pl"))
+        group_min = by_node.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
+        proposed = by_group.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("pl"))
         new = labels.join(proposed, "n", "left").select(
             "n", F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
@@ -38,6 +55,8 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
         labels = new.select("n", "label")
         if changed == 0:
             break
+    by_node.unpersist()
+    by_group.unpersist()
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
@@ -80,10 +99,11 @@ def pagerank(members: DataFrame, node: str = "node", group: str = "group", dampi
     threshold = relative_tolerance * teleport * (1.0 - damping) / damping
     ranks = nodes.select("n", "W", "k", F.lit(1.0 / total).alias("r"))
     ranks = stage(ranks, "pr-0")
+    by_node, by_group = _partitioned_copies(m)
     for i in range(1, max_iterations + 1):
         x = ranks.select("n", F.when(F.col("W") > 0, F.col("r") / F.col("W")).otherwise(0.0).alias("x"))
-        s = m.join(x, "n").groupBy("g").agg(F.sum("x").alias("S"))
-        incoming = m.join(s, "g").groupBy("n").agg(F.sum("S").alias("sum_s"))
+        s = by_node.join(x, "n").groupBy("g").agg(F.sum("x").alias("S"))
+        incoming = by_group.join(s, "g").groupBy("n").agg(F.sum("S").alias("sum_s"))
         dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("r"), F.lit(0.0)).alias("D"))
         new = (ranks.join(incoming, "n", "left").crossJoin(dangling)
                .select("n", "W", "k", "r",
@@ -96,4 +116,6 @@ def pagerank(members: DataFrame, node: str = "node", group: str = "group", dampi
         ranks = new.select("n", "W", "k", F.col("r_new").alias("r"))
         if change < threshold:
             break
+    by_node.unpersist()
+    by_group.unpersist()
     return ranks.select(F.col("n").alias(node), F.col("r").alias("rank_score"))
