@@ -16,7 +16,7 @@ from cadenza.functions.text import strict_number
 from cadenza.operators.merge import last_per_key
 from cadenza.schemas import CSV_EVENT, EXTRACT, EXTRACT_FIELDS
 from cadenza.session import work_dir
-from cadenza.sinks import table_counts
+from cadenza.sinks import ensure_replaceable, table_counts
 from cadenza.sources.csv_text import parse_lines, read_quoted_csv, write_quoted_csv
 from cadenza.sources.tables import read_input
 
@@ -82,9 +82,11 @@ def store_clustered(df: DataFrame, path: str, partition_key: list[str], clusteri
 
 def write_bucketed(df: DataFrame, table: str, path: str, partition_key: list[str], clustering: list[str],
                    buckets: int) -> DataFrame:
-    """Save ``df`` as a catalog table bucketed by ``partition_key`` and sorted by
-    it and ``clustering``, replacing the table; returns the table."""
+    """Save ``df`` as an external catalog table at ``path``, bucketed by
+    ``partition_key`` and sorted by it and ``clustering``, replacing an earlier
+    external table of that name (never a managed one); returns the table."""
     spark = df.sparkSession
+    ensure_replaceable(spark, table)
     (df.write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, *partition_key).sortBy(*partition_key, *clustering).saveAsTable(table))
     return spark.table(table)

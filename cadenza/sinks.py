@@ -23,6 +23,16 @@ def _ident(name: str) -> str:
     return f"`{name}`"
 
 
+def ensure_replaceable(spark: SparkSession, table: str) -> None:
+    """Refuse to replace a catalog table unless it is an external table (one
+    whose files live at a path the writer names); a managed table's data
+    belongs to whoever created it."""
+    if spark.catalog.tableExists(table):
+        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Type'").first()
+        if kind is None or kind["data_type"].upper() != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table; not replacing it")
+
+
 def register_tables(spark: SparkSession, database: str, paths: dict[str, str]) -> list[str]:
     """Create ``database`` if needed and one external Parquet table per
     written folder, replacing earlier definitions of those tables."""
@@ -32,9 +42,7 @@ def register_tables(spark: SparkSession, database: str, paths: dict[str, str]) -
     for table, path in paths.items():
         t = f"{db}.{_ident(table)}"
         if spark.catalog.tableExists(f"{database}.{table}"):
-            kind = spark.sql(f"DESCRIBE TABLE EXTENDED {t}").where("col_name = 'Type'").first()
-            if kind is None or kind["data_type"].upper() != "EXTERNAL":
-                raise ValueError(f"{database}.{table} exists and is not an external table; not replacing it")
+            ensure_replaceable(spark, f"{database}.{table}")
             spark.sql(f"DROP TABLE {t}")
         schema = spark.read.parquet(path).schema
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

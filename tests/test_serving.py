@@ -95,3 +95,13 @@ def test_tables_load_counts(spark, sf0001, tmp_path):
     counts = {r.table_name: r.row_count for r in serving.load_tables(spark, sf0001, str(tmp_path)).collect()}
     assert set(counts) == {"extract", "song_info_by_session", "song_info_by_id", "song_info_by_title"}
     assert counts["extract"] >= counts["song_info_by_session"]
+
+
+def test_bucketed_store_never_replaces_a_managed_table(spark, sf0001, tmp_path):
+    import uuid
+    db = f"serve_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / 'db'}'")
+    spark.range(2).write.saveAsTable(f"{db}.taken")
+    with pytest.raises(ValueError, match="not an external table"):
+        serving.clustered_session_store(spark, sf0001, str(tmp_path / "out"), table=f"{db}.taken")
+    assert spark.table(f"{db}.taken").count() == 2
