@@ -2,7 +2,9 @@
 
 Every batch writes its rows into folders of its own (``.../batch=NNNNN``) and
 then a commit record; readers only see committed batches.  A batch that fails
-is simply run again: its folders are overwritten, never appended twice.
+is simply run again: its folders are overwritten, never appended twice.  The
+plan of which files form which batch is stored at the first run and kept, so a
+resumed run (even after new files arrived) never renumbers committed batches.
 
 Users carry the ordering keys of their current values (the earliest play that
 gave the name, the latest play that gave the level), so a late row arriving
@@ -92,16 +94,35 @@ def merge_users(current: DataFrame, batch_plays: DataFrame) -> DataFrame:
         stored.alias("_stored"), first.alias("_first"), last.alias("_last"))
 
 
-def file_batches(log: DataFrame, files_per_batch: int) -> tuple[DataFrame, int]:
-    """(log_file, batch): log files in ascending order cut into consecutive
-    batches of ``files_per_batch``, staged to shared storage, and the number
-    of batches.  The numbering window runs over one row per file."""
+def _number_files(files: DataFrame, files_per_batch: int, first_batch: int) -> DataFrame:
+    # The numbering window runs over one row per file name.
+    position = F.row_number().over(Window.orderBy("log_file")) - 1
+    return files.select("log_file", (F.floor(position / files_per_batch) + first_batch).cast("int").alias("batch"))
+
+
+def file_batches(log: DataFrame, files_per_batch: int, root: str) -> tuple[DataFrame, int]:
+    """(log_file, batch) and the number of batches.
+
+    The first run cuts the log files, in ascending name order, into
+    consecutive batches of ``files_per_batch`` and stores that plan under
+    ``root``.  Later runs keep it, so committed batch numbers always mean the
+    same files; files the plan has not seen become new batches after it.
+    """
+    spark = log.sparkSession
+    plan_path = f"{root}/_plan"
     files = log.select("log_file").distinct()
-    ranked = files.select("log_file", ((F.row_number().over(Window.orderBy("log_file")) - 1)
-                                       / files_per_batch).cast("int").alias("batch"))
-    mapping = stage(ranked, "log-file-batches")
-    count = mapping.agg(F.max("batch")).first()[0]
-    return mapping, (count + 1 if count is not None else 0)
+    if not path_exists(spark, plan_path):
+        stage(_number_files(files, files_per_batch, 0), "log-file-batches").write.parquet(plan_path)
+    else:
+        planned = spark.read.parquet(plan_path)
+        last = planned.agg(F.max("batch")).first()[0]
+        unseen = stage(_number_files(files.join(planned.select("log_file"), "log_file", "left_anti"),
+                                     files_per_batch, (last if last is not None else -1) + 1), "log-file-new")
+        if unseen.limit(1).count():
+            unseen.write.mode("append").parquet(plan_path)
+    mapping = spark.read.parquet(plan_path)
+    last = mapping.agg(F.max("batch")).first()[0]
+    return mapping, (last + 1 if last is not None else 0)
 
 
 def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None = None,
@@ -127,7 +148,7 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
     done = committed_batches(spark, root)
     users = (spark.read.parquet(_batch_path(root, "users", done[-1])) if done
              else prior_users(read_input(spark, input_dir, "user_dim_prior")))
-    mapping, batches = file_batches(log, files_per_batch)
+    mapping, batches = file_batches(log, files_per_batch, root)
     for number in range(batches):
         if number in done:
             continue

@@ -57,3 +57,18 @@ def test_restart_ignores_facts_of_a_run_that_never_committed(spark, sf001, tmp_p
     loaded = loading.resume_load(spark, sf001, root)
     fact = loading.committed_restart_facts(spark, root)
     assert fact.count() == sum(r.plays for r in loaded.collect())
+
+
+def test_batch_plan_is_kept_when_new_files_arrive(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+    from cadenza.sources.tables import read_input
+    root = str(tmp_path / "plan")
+    log = read_input(spark, sf0001, "play_log")
+    names = sorted(r[0] for r in log.select("log_file").distinct().collect())
+    early = log.where(F.col("log_file").isin(names[:-5]))
+    first, n_first = loading.file_batches(early, 10, root)
+    before = {r.log_file: r.batch for r in first.collect()}
+    again, n_again = loading.file_batches(log, 10, root)
+    after = {r.log_file: r.batch for r in again.collect()}
+    assert all(after[f] == b for f, b in before.items())
+    assert n_again == n_first + 1 and {after[f] for f in names[-5:]} == {n_first}
