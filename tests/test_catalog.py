@@ -23,6 +23,7 @@ def test_matches_expected_sql(spark, data_root, folder, build, sql):
 
 def test_line_rules(spark):
     from cadenza.schemas import TEXT_LINES
+    # Made-up delivery lines, several deliberately broken.
     good = '{"song_id": "S1", "title": "T", "artist_id": "A", "artist_name": "N", "duration": 1.5, "x": 1}'
     lines = [
         ("f.json", 1, good),

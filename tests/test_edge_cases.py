@@ -74,6 +74,7 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path):
 
 def test_jdbc_writer_options_batch_and_bound_connections():
     from cadenza.sinks import jdbc_options
+    # Made-up connection settings; nothing connects.
     opts = jdbc_options("jdbc:postgresql://db/music", "songplays", batch_size=5000, partitions=4,
                         extra={"user": "loader"})
     assert opts["batchsize"] == "5000" and opts["numPartitions"] == "4"

@@ -53,6 +53,7 @@ def test_first_record_wins_and_null_stays(spark):
 
 
 def _log(spark, rows):
+    """Made-up log rows: defaults for a logged-in play, overridden per row."""
     from cadenza.schemas import PLAY_LOG
     full = []
     for r in rows:
