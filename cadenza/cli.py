@@ -47,6 +47,7 @@ REPORTS = {
     "user-level-history": activity.user_level_history,
     "churned-users": activity.churned_users,
     "session-gap-rebuild": activity.session_gap_rebuild,
+    "user-agent-breakdown": activity.user_agent_breakdown,
     "log-file-inventory": reports.log_file_inventory,
     "late-event-report": reports.late_event_report,
     "load-counts": reports.load_counts,
