@@ -10,7 +10,8 @@ BUILDERS = [
     keyed.traffic_by_day, warehouse.warehouse_time, warehouse.warehouse_users, warehouse.star_key_audit,
     serving.serving_by_title, activity.session_summary, activity.session_gap_rebuild,
     activity.user_level_history, activity.upgrade_conversions, activity.monthly_cohort_retention,
-    activity.churned_users, reports.duplicate_event_report, reports.normalized_song_match,
+    activity.churned_users, activity.user_agent_breakdown, reports.duplicate_event_report,
+    reports.normalized_song_match,
     reports.play_song_match_report, approximate.approx_distinct_listeners,
     approximate.approx_session_length_quantiles, catalog.drop_first_records, catalog.songs_upsert_last,
     catalog.songs_insert_ignore,
