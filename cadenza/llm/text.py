@@ -31,5 +31,7 @@ def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space, in order; empty for NULL."""
-    parts = F.split(F.coalesce(text, F.lit("")), WHITE_SPACE_RUN)
-    return F.filter(parts, lambda w: w != "")
+    def parts(inner: Column) -> Column:
+        return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, WHITE_SPACE_RUN))
+
+    return with_value(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)), parts)
