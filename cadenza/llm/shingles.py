@@ -38,3 +38,20 @@ def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
 def shingle_set(text: str | None, n: int) -> np.ndarray:
     """The distinct shingle hashes of ``text``, ascending."""
     return np.unique(shingle_hashes(word_hashes(text), n))
+
+
+# Maps ASCII characters other than letters and digits to spaces, and A-Z to a-z.
+_PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(128)).lower() + bytes(range(128, 256))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Lower-cased runs of ASCII letters, digits and all non-ASCII characters, as UTF-8."""
+    return (text or "").encode("utf-8", "replace").translate(_PLAIN).split()
+
+
+def plain_word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash per word of ``plain_words``."""
+    words = plain_words(text)
+    if not words:
+        return np.empty(0, np.uint64)
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=len(words) > 500)
