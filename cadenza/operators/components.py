@@ -30,9 +30,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Edges with a NULL end are ignored; a self-loop only names its node.
     """
     known = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
-    loops = known.where("a = b").select(F.col("a").alias("node"))
-    links = known.where("a <> b").select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y")).distinct()
-    links, before = stage(links, "links"), None
+    pairs = stage(known.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y")).distinct(), "pairs")
+    loops = pairs.where("x = y").select(F.col("x").alias("node"))
+    links, before = pairs.where("x <> y"), None
     while True:
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("x", "y").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
