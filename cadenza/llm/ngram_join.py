@@ -10,17 +10,18 @@ group of copies:
    hashes chain their documents together.  The number of parts depends on the
    size band of the larger set; a set close to the next band sends parts for
    that as well.
-2. *Tiles.*  Chained documents form candidate groups.  Sets that are fully
-   equal are represented by one document.  A large group is cut into blocks by
-   size band and hash, and every two blocks whose sizes are compatible meet in a
-   tile of bounded size.
-3. *Verification.*  Inside a tile each set has a 256-bit signature.  The bits
-   in which two signatures differ bound the overlap from above, and only pairs
-   that may still reach the threshold have their sorted arrays intersected.  A
-   set that is already linked is not compared again, so a tile of n copies takes
-   about n comparisons and returns fewer than n links.
-
-Connected components over the links give the groups.
+2. *Tiles.*  Chained documents form candidate groups, cut into blocks by size
+   band and hash.  Every two blocks whose sizes are compatible meet in a tile of
+   bounded size.  Tiles hold a hashed bitmap per set instead of its text.  The
+   bits in which two bitmaps differ bound the overlap from above, and groups
+   shrink to what these bounds still connect.
+3. *Verification.*  The texts of the remaining groups meet in tiles of the same
+   kind, where the sorted shingle arrays are intersected.
+
+A set that a tile has already connected is not compared again, so a tile of n
+copies takes about n comparisons and returns fewer than n links.  Sets that are
+fully equal are represented by one document.  Connected components over the
+links give the groups.
 """
 
 from __future__ import annotations
@@ -40,7 +41,6 @@ from cadenza.operators.keys import stage
 from cadenza.sources.tables import read_input
 
 BAND_RATIO = 1.4
-SIGNATURE_WORDS = 4
 
 
 def band_of(size: int) -> int:
@@ -103,7 +103,8 @@ def _summaries(n: int):
             prints = [(int(s.sum(dtype=np.uint64)), int(mix(s).sum(dtype=np.uint64))) for s in sets]
             prints = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
-                                "print_a": prints[:, 0], "print_b": prints[:, 1]})
+                                "print_a": prints[:, 0], "print_b": prints[:, 1],
+                                "bitmap": [bitmap(s).tobytes() for s in sets]})
     return run
 
 
@@ -132,88 +133,108 @@ def _part_rows(n: int, percent: int):
     return run
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of 256 bits per set: the bits its shingles hash to, each toggled once per shingle."""
-    bits = np.zeros((len(sets), 64 * SIGNATURE_WORDS), np.uint8)
-    for row, s in zip(bits, sets):
-        row[:] = np.bincount((s & np.uint64(64 * SIGNATURE_WORDS - 1)).astype(np.int64),
-                             minlength=64 * SIGNATURE_WORDS) & 1
-    return np.packbits(bits, axis=1).view(np.uint64)
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each hash value modulo the length, toggled once per shingle; at least two bits a shingle."""
+    length = max(64, 1 << (2 * max(1, len(shingles)) - 1).bit_length())
+    bits = np.bincount((shingles & np.uint64(length - 1)).astype(np.int64), minlength=length) & 1
+    return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.uint64)
 
 
-def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def fold(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same set has at the shorter length of ``words`` 64-bit words."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
+
+
+def spanning_links(bitmaps: list[np.ndarray], sizes: np.ndarray, sides: np.ndarray, percent: int,
+                   sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
     """Links that connect whatever sets of a tile are linked, directly or through others.
 
-    ``sides`` marks the two blocks of a tile (0 and 1); only sets of different
-    blocks are compared, or all sets if there is one block.  Works outwards
-    from one set at a time, comparing it with the sets not yet reached.
+    Without ``sets`` two sets count as linked when their bitmaps allow it.
+    ``sides`` marks the two blocks of a tile; only sets of different blocks are
+    compared, or all if there is one block.  The search works outwards from one
+    set at a time, comparing it with the sets not yet reached.
     """
-    sizes = np.array([len(s) for s in sets])
-    signatures = _signatures(sets)
+    order = np.argsort(sizes, kind="stable")
+    sizes, sides = sizes[order].astype(np.int64), sides[order]
+    words = min(len(b) for b in bitmaps)
+    bits = np.stack([fold(bitmaps[i], words) for i in order])
     two_blocks = len(np.unique(sides)) > 1
-    waiting = np.ones(len(sets), bool)
+    low = np.searchsorted(sizes * 100, sizes * percent)
+    high = np.searchsorted(sizes * percent, sizes * 100, side="right")
+    waiting = np.ones(len(sizes), bool)
     links = []
-    for start in range(len(sets)):
+    for start in range(len(sizes)):
         if not waiting[start]:
             continue
         waiting[start] = False
         reached = [start]
         while reached:
             i = reached.pop()
-            j = np.flatnonzero(waiting & (sides != sides[i]) if two_blocks else waiting)
-            small, large = np.minimum(sizes[j], sizes[i]), np.maximum(sizes[j], sizes[i])
-            j = j[small * 100 >= large * percent]
-            # Differing signature bits are at most the shingles in only one of the sets.
-            differing = np.bitwise_count(signatures[j] ^ signatures[i]).sum(axis=1, dtype=np.int64)
+            near = waiting[low[i]:high[i]]
+            if two_blocks:
+                near = near & (sides[low[i]:high[i]] != sides[i])
+            j = low[i] + np.flatnonzero(near)
+            if not len(j):
+                continue
+            # Differing bits are at most the shingles that only one of the sets has.
+            differing = np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)
             overlap = (sizes[j] + sizes[i] - differing) // 2
-            for k in j[overlap * (100 + percent) >= percent * (sizes[j] + sizes[i])]:
-                shared = len(np.intersect1d(sets[i], sets[k], assume_unique=True))
-                if 100 * shared >= percent * (sizes[i] + sizes[k] - shared):
-                    links.append((i, int(k)))
-                    waiting[k] = False
-                    reached.append(int(k))
+            j = j[overlap * (100 + percent) >= percent * (sizes[j] + sizes[i])]
+            if sets is not None:
+                mine = sets[order[i]]
+                shared = np.array([len(np.intersect1d(mine, sets[order[k]], assume_unique=True)) for k in j], np.int64)
+                j = j[100 * shared >= percent * (sizes[i] + sizes[j] - shared)]
+            waiting[j] = False
+            reached += j.tolist()
+            links += [(order[i], order[k]) for k in j]
     return links
 
 
-def _verify_tile(n: int, percent: int):
+def _compare_bitmaps(percent: int):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates(["doc_id", "text"])
         docs = tile["doc_id"].to_numpy()
-        links = linked_pairs([shingle_set(text, n) for text in tile["text"]], tile["side"].to_numpy(), percent)
+        bitmaps = [np.frombuffer(b, np.uint64) for b in tile["bitmap"]]
+        links = spanning_links(bitmaps, tile["n_shingles"].to_numpy(), tile["side"].to_numpy(), percent)
+        return pd.DataFrame([(docs[i], docs[k]) for i, k in links], columns=["a", "b"]).astype("int64")
+    return run
+
+
+def _compare_texts(n: int, percent: int):
+    def run(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.drop_duplicates(["doc_id", "text"])
+        sets = [shingle_set(text, n) for text in tile["text"]]
+        docs, sides, sizes = tile["doc_id"].to_numpy(), tile["side"].to_numpy(), np.array([len(s) for s in sets])
+        links = spanning_links([bitmap(s) for s in sets], sizes, sides, percent, sets)
         return pd.DataFrame([(docs[i], docs[k]) for i, k in links], columns=["a", "b"]).astype("int64")
     return run
 
 
-def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """(doc_id, tile, side): the tiles of every member (doc_id, grp, n_shingles) of a candidate group.
+def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """``members`` (doc_id, grp, n_shingles, ...) with ``tile`` and ``side``, once per tile they belong to.
 
-    A group of up to ``tile_shingles`` shingles in total is one tile.  A larger
-    one is cut by size band, then by hash, and blocks of equal or neighbouring
-    bands meet pairwise.
+    A group is cut by size band, then by hash into blocks of about
+    ``block_shingles`` shingles.  Blocks of equal or neighbouring bands meet
+    pairwise.
     """
-    totals = members.groupBy("grp").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("sets"))
-    totals = totals.where("sets > 1").drop("sets")
-    band = F.floor(F.log("n_shingles") / F.lit(math.log(BAND_RATIO)) + F.lit(1e-9)).cast("int")
-    sized = members.join(totals, "grp").withColumn(
-        "band", F.when(F.col("total") <= tile_shingles, F.lit(-1)).otherwise(band))
+    sized = members.withColumn("band", F.floor(
+        F.log("n_shingles") / F.lit(math.log(BAND_RATIO)) + F.lit(1e-9)).cast("int"))
     cells = stage(sized.groupBy("grp", "band").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(tile_shingles)).cast("int").alias("blocks")), "cells")
-    blocks = cells.select("grp", "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    left = blocks.select("grp", F.col("band").alias("band_a"), F.col("block").alias("block_a"))
-    right = blocks.select("grp", F.col("band").alias("band_b"), F.col("block").alias("block_b"))
-    tiles = left.join(right, "grp").where("(band_a = band_b AND block_a <= block_b) OR band_a + 1 = band_b")
-    tiles = tiles.withColumn("tile", F.xxhash64("grp", "band_a", "block_a", "band_b", "block_b"))
-    ends = F.when(F.expr("band_a = band_b AND block_a = block_b"), F.array(F.struct(
-        F.col("band_a").alias("band"), F.col("block_a").alias("block"), F.lit(0).alias("side")))).otherwise(F.array(
-            F.struct(F.col("band_a").alias("band"), F.col("block_a").alias("block"), F.lit(0).alias("side")),
-            F.struct(F.col("band_b").alias("band"), F.col("block_b").alias("block"), F.lit(1).alias("side"))))
-    ends = tiles.select("grp", "tile", F.explode(ends).alias("e")).select("grp", "tile", "e.*")
-    placed = sized.join(cells, ["grp", "band"]).withColumn(
+        F.ceil(F.sum("n_shingles") / F.lit(block_shingles)).cast("int").alias("blocks"),
+        F.count(F.lit(1)).alias("sets")), "cells")
+    blocks = cells.select("grp", "band", "sets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    left = blocks.select("grp", F.struct("band", "block").alias("a"), F.col("sets").alias("sets_a"))
+    right = blocks.select("grp", F.struct("band", "block").alias("b"))
+    tiles = left.join(right, "grp").where(
+        "(a.band = b.band AND a.block <= b.block AND sets_a > 1) OR a.band + 1 = b.band")
+    ends = F.when(F.expr("a = b"), F.array("a")).otherwise(F.array("a", "b"))
+    ends = (tiles.select("grp", F.xxhash64("grp", "a", "b").alias("tile"), F.posexplode(ends).alias("side", "end"))
+            .select("grp", "tile", "side", "end.*"))
+    placed = sized.join(cells.drop("sets"), ["grp", "band"]).withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    return placed.join(ends, ["grp", "band", "block"]).select("doc_id", "tile", "side")
+    return placed.join(ends, ["grp", "band", "block"]).drop("grp", "band", "block", "blocks")
 
 
-def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, tile_shingles: int = 250_000) -> DataFrame:
+def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_shingles: int = 250_000) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
     Documents are linked when ``100 * intersection >= percent * union`` of
@@ -227,7 +248,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, tile_shing
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sizes = stage(rows.mapInPandas(
-        _summaries(n), "doc_id long, n_shingles long, print_a long, print_b long"), "sizes")
+        _summaries(n), "doc_id long, n_shingles long, print_a long, print_b long, bitmap binary"), "sizes")
     known = rows.where("doc_id IS NOT NULL")
 
     parts = known.mapInPandas(_part_rows(n, percent), "part long, doc long, other long")
@@ -238,16 +259,21 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, tile_shing
     # Fully equal sets: the smallest document stands for all.
     same = ["n_shingles", "print_a", "print_b"]
     filled = sizes.where("doc_id IS NOT NULL AND n_shingles > 0")
-    first = stage(filled.groupBy(*same).agg(F.min("doc_id").alias("first")), "first")
-    copies = filled.join(first, same).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    members = stage(first.join(groups, first["first"] == groups["node"]).select(
-        F.col("first").alias("doc_id"), F.col("component").alias("grp"), "n_shingles"), "members")
-
-    tiles = stage(_tiles(members, tile_shingles), "tiles")
-    texts = known.join(tiles, "doc_id")
-    links = texts.groupBy("tile").applyInPandas(_verify_tile(n, percent), "a long, b long")
+    first = stage(filled.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("bitmap").alias("bitmap")), "first")
+    copies = filled.drop("bitmap").join(first.withColumnRenamed("doc_id", "first"), same).where(
+        "doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+
+    def grouped(components: DataFrame) -> DataFrame:
+        return first.select("doc_id", "n_shingles", "bitmap").join(
+            components.select(F.col("node").alias("doc_id"), F.col("component").alias("grp")), "doc_id")
+
+    # A bitmap takes about a sixteenth of its shingles' bytes, so blocks can hold more of them.
+    maybe = _tiles(grouped(groups), 16 * block_shingles).groupBy("tile").applyInPandas(
+        _compare_bitmaps(percent), "a long, b long")
+    tiles = stage(_tiles(grouped(connected_components(maybe)).drop("bitmap"), block_shingles).drop("n_shingles"), "tiles")
+    links = known.join(tiles, "doc_id").groupBy("tile").applyInPandas(_compare_texts(n, percent), "a long, b long")
     found = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
-    return sizes.join(found, "doc_id", "left").select(
+    return sizes.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
