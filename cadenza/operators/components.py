@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             break
         before = state
         both = links.unionByName(links.select(F.col("y").alias("x"), F.col("x").alias("y")))
-        larger = _with_smallest(both).where("y > x").select(F.col("y").alias("x"), F.col("m").alias("y")).distinct()
+        larger = _with_smallest(both).where("y > x").select(F.col("y").alias("x"), F.col("m").alias("y"))
         smaller = _with_smallest(larger).select(F.explode(F.array(
             F.struct("x", F.col("m").alias("y")), F.struct(F.col("y").alias("x"), F.col("m").alias("y")))).alias("e"))
         links = stage(smaller.select("e.*").where("x <> y").distinct(), "links")
