@@ -7,10 +7,10 @@ group of copies:
 1. *Candidates.*  Two linked sets differ in a bounded number d of shingles.
    Shingles are dealt by hash into more than d parts, so at least one part is
    equal in both.  Each set sends one hash per part to a shuffle, where equal
-   hashes chain their documents together.  The number of parts depends on the
+   hashes link their documents to the first of them.  The number of parts depends on the
    size band of the larger set; a set close to the next band sends parts for
    that as well.
-2. *Tiles.*  Chained documents form candidate groups, cut into blocks by size
+2. *Tiles.*  Linked documents form candidate groups, cut into blocks by size
    band and hash.  Every two blocks whose sizes are compatible meet in a tile of
    bounded size.  Tiles hold a hashed bitmap per set instead of its text.  The
    bits in which two bitmaps differ bound the overlap from above, and groups
@@ -109,8 +109,8 @@ def _summaries(n: int):
 
 
 def _part_rows(n: int, percent: int):
-    """Rows (part, doc, other) per batch: documents of the batch with an equal part are chained
-    here, and only the first of them represents the batch in the shuffle."""
+    """Rows (part, doc, other) per batch: documents of the batch with an equal part are linked to
+    the first of them here, and only that one represents the batch in the shuffle."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             hashes, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
@@ -122,14 +122,13 @@ def _part_rows(n: int, percent: int):
             part, doc = np.concatenate(hashes), np.concatenate(ids)
             order = np.lexsort((doc, part))
             part, doc = part[order], doc[order]
-            same = np.concatenate((part[1:] == part[:-1], [False])) if len(part) else np.empty(0, bool)
-            chained = np.unique(np.stack((doc[:-1][same[:-1]], doc[1:][same[:-1]])), axis=1) if same.any() else None
-            first = np.concatenate(([True], ~same[:-1])) if len(part) else same
-            yield pd.DataFrame({"part": part[first].view(np.int64), "doc": doc[first], "other": doc[first]})
-            if chained is not None:
-                # A chain inside the batch needs no partner: its key is its own.
-                yield pd.DataFrame({"part": mix(chained[0].astype(np.uint64)).view(np.int64), "doc": chained[0],
-                                    "other": chained[1]})
+            starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))[:len(part)]
+            first = np.repeat(doc[starts], np.diff(np.append(starts, len(part))))
+            yield pd.DataFrame({"part": part[starts].view(np.int64), "doc": doc[starts], "other": doc[starts]})
+            inside = np.unique(np.stack((first, doc))[:, first != doc], axis=1)
+            # Links inside the batch need no partner, so their key is their own.
+            yield pd.DataFrame({"part": mix(inside[1].astype(np.uint64)).view(np.int64), "doc": inside[1],
+                                "other": inside[0]})
     return run
 
 
@@ -145,9 +144,9 @@ def fold(bits: np.ndarray, words: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
 
 
-def spanning_links(bitmaps: list[np.ndarray], sizes: np.ndarray, sides: np.ndarray, percent: int,
-                   sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
-    """Links that connect whatever sets of a tile are linked, directly or through others.
+def tile_components(bitmaps: list[np.ndarray], sizes: np.ndarray, sides: np.ndarray, percent: int,
+                   sets: list[np.ndarray] | None = None) -> np.ndarray:
+    """For each set of a tile, a number shared by all sets linked with it, directly or through others.
 
     Without ``sets`` two sets count as linked when their bitmaps allow it.
     ``sides`` marks the two blocks of a tile; only sets of different blocks are
@@ -162,7 +161,7 @@ def spanning_links(bitmaps: list[np.ndarray], sizes: np.ndarray, sides: np.ndarr
     low = np.searchsorted(sizes * 100, sizes * percent)
     high = np.searchsorted(sizes * percent, sizes * 100, side="right")
     waiting = np.ones(len(sizes), bool)
-    links = []
+    component = np.zeros(len(sizes), np.int64)
     for start in range(len(sizes)):
         if not waiting[start]:
             continue
@@ -170,6 +169,7 @@ def spanning_links(bitmaps: list[np.ndarray], sizes: np.ndarray, sides: np.ndarr
         reached = [start]
         while reached:
             i = reached.pop()
+            component[order[i]] = start
             near = waiting[low[i]:high[i]]
             if two_blocks:
                 near = near & (sides[low[i]:high[i]] != sides[i])
@@ -186,26 +186,29 @@ def spanning_links(bitmaps: list[np.ndarray], sizes: np.ndarray, sides: np.ndarr
                 j = j[100 * shared >= percent * (sizes[i] + sizes[j] - shared)]
             waiting[j] = False
             reached += j.tolist()
-            links += [(order[i], order[k]) for k in j]
-    return links
+    return component
+
+
+def _stars(docs: pd.Series, component: np.ndarray) -> pd.DataFrame:
+    """A link from each document to the smallest one of its component."""
+    smallest = docs.groupby(component).transform("min")
+    return pd.DataFrame({"a": smallest, "b": docs})[smallest != docs]
 
 
 def _compare_bitmaps(percent: int):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
-        docs = tile["doc_id"].to_numpy()
         bitmaps = [np.frombuffer(b, np.uint64) for b in tile["bitmap"]]
-        links = spanning_links(bitmaps, tile["n_shingles"].to_numpy(), tile["side"].to_numpy(), percent)
-        return pd.DataFrame([(docs[i], docs[k]) for i, k in links], columns=["a", "b"]).astype("int64")
+        return _stars(tile["doc_id"], tile_components(
+            bitmaps, tile["n_shingles"].to_numpy(), tile["side"].to_numpy(), percent))
     return run
 
 
 def _compare_texts(n: int, percent: int):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates(["doc_id", "text"])
         sets = [shingle_set(text, n) for text in tile["text"]]
-        docs, sides, sizes = tile["doc_id"].to_numpy(), tile["side"].to_numpy(), np.array([len(s) for s in sets])
-        links = spanning_links([bitmap(s) for s in sets], sizes, sides, percent, sets)
-        return pd.DataFrame([(docs[i], docs[k]) for i, k in links], columns=["a", "b"]).astype("int64")
+        sizes = np.array([len(s) for s in sets])
+        return _stars(tile["doc_id"], tile_components(
+            [bitmap(s) for s in sets], sizes, tile["side"].to_numpy(), percent, sets))
     return run
 
 
@@ -252,9 +255,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_shin
     known = rows.where("doc_id IS NOT NULL")
 
     parts = known.mapInPandas(_part_rows(n, percent), "part long, doc long, other long")
-    before = F.lag("doc").over(Window.partitionBy("part").orderBy("doc"))
-    chained = parts.select("doc", F.when(F.col("other") == F.col("doc"), before).otherwise(F.col("other")).alias("other"))
-    groups = connected_components(chained.where("other IS NOT NULL AND doc <> other"), "doc", "other")
+    # Batches come down to one row per part, so a part that very many documents share stays small here.
+    lowest = F.min("doc").over(Window.partitionBy("part"))
+    candidates = parts.select("doc", F.when(F.col("other") == F.col("doc"), lowest).otherwise(F.col("other")).alias("other"))
+    groups = connected_components(candidates.where("doc <> other"), "doc", "other")
 
     # Fully equal sets: the smallest document stands for all.
     same = ["n_shingles", "print_a", "print_b"]
