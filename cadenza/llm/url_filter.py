@@ -30,6 +30,8 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 SEED_TERMS = ["casino", "poker", "bet", "bets", "betting", "slots", "porn", "xxx", "adult", "sex", "escort", "viagra",
               "cialis", "pills", "ads", "adserver", "spam", "warez", "malware", "phishing"]
 WORD = "[a-z]+"
+# Added to every word count, so that unseen words keep a small probability.
+SMOOTHING = 0.1
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -118,8 +120,8 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, seed_terms: lis
              .orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(max_words).collect())
     seen = {r["word"]: (r["bad"], r["good"]) for r in table}
     seen |= {w: (seen.get(w, (0, 0))[0] + 1, seen.get(w, (0, 0))[1]) for w in seed_terms}
-    bad, good = (sum(v[i] for v in seen.values()) + len(seen) for i in (0, 1))
-    odds = {w: math.log((b + 1) / bad) - math.log((g + 1) / good) for w, (b, g) in seen.items()}
+    bad, good = (sum(v[i] + SMOOTHING for v in seen.values()) for i in (0, 1))
+    odds = {w: math.log((b + SMOOTHING) / bad) - math.log((g + SMOOTHING) / good) for w, (b, g) in seen.items()}
     schema = StructType([*parts.schema.fields, StructField("score", DoubleType())])
     scored = parts.mapInPandas(_verdicts(cost, unknown, odds, math.log(0.1)), schema)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
