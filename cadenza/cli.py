@@ -78,8 +78,12 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = build_session(args.master, app_name=f"cadenza-{args.job}")
     if args.job in LOADERS:
-        for row in LOADERS[args.job](spark, args.input, args.output).collect():
-            print("\t".join(str(v) for v in row))
+        result = LOADERS[args.job](spark, args.input, args.output)
+        if "row_count" in result.columns:
+            for row in result.collect():
+                print("\t".join(str(v) for v in row))
+        else:
+            print(f"{args.job}\t{result.count()}")
     else:
         REPORTS[args.job](spark, args.input).write.mode("overwrite").parquet(args.output)
         print(f"{args.job}\t{spark.read.parquet(args.output).count()}")

@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A decimal number, with no words (NaN, Infinity) and no type suffix.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -14,19 +18,19 @@ def normalize_key(col) -> Column:
     """Case-folded text with edge white space removed and inner runs of white
     space collapsed to one space.
 
-    ``lower`` in Spark applies the full Unicode lower-case mapping; the extra
-    ``ß``/``ſ`` and final-sigma rewrites make it agree with full case folding
-    for the letters that folding treats differently.
+    Upper-casing first expands ligatures and variant letters as full case
+    folding does.  The dotless i, which folding keeps apart from i, steps aside
+    meanwhile, and the final sigma becomes a plain one.
     """
-    folded = F.translate(F.lower(_c(col)), "ſς", "sσ")
-    folded = F.replace(folded, F.lit("ß"), F.lit("ss"))
+    upper = F.translate(F.upper(F.translate(_c(col), "\u0131", "\ue000")), "\ue000", "\u0131")
+    folded = F.translate(F.lower(upper), "\u03c2", "\u03c3")
     return F.trim(F.regexp_replace(folded, r"(?U)\s+", " "), F.lit(" "))
 
 
 def state_of_location(col) -> Column:
-    """Text after the last comma of a free-text location, edge spaces removed
+    """Text after the last comma of a free-text location, edge white space removed
     (the whole trimmed text when there is no comma)."""
-    return F.trim(F.element_at(F.split(_c(col), ","), -1))
+    return F.btrim(F.element_at(F.split(_c(col), ","), -1), F.lit(" \t\n\u000b\f\r"))
 
 
 def strict_number(col, to_type: str, what: str) -> Column:
@@ -35,7 +39,7 @@ def strict_number(col, to_type: str, what: str) -> Column:
     Works the same with ANSI mode on or off.
     """
     raw = _c(col)
-    parsed = raw.try_cast(to_type)
+    parsed = F.when(raw.rlike(NUMBER), raw.try_cast(to_type))
     return F.when(parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"{what} is not a number: '"),
                                          F.coalesce(raw, F.lit("NULL")), F.lit("'")))

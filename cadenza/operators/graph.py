@@ -7,74 +7,50 @@ group and aggregates, so each iteration is linear in the memberships.
 Iteration results are staged as Parquet in the shared work folder, which cuts
 the lineage and survives the loss of executors.
 
-The memberships are read in every round, joined once by node and once by
-group.  They are kept as two persisted copies, hash-partitioned by node and by
-group, so each round shuffles only the small per-node or per-group values
-toward them, never the memberships themselves.  A lost cached block is
-recomputed from the staged Parquet.
+PageRank keeps the memberships persisted and hash-partitioned by group.  The
+per-node values are joined to them by Spark's own choice of join, which splits
+the memberships of a very popular node over several tasks.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.keys import stage
+from cadenza.operators.components import connected_components as edge_components
+from cadenza.operators.keys import dense_ids, stage
 
 
-def _partitioned_copies(m: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Memberships hash-partitioned by node and by group, persisted.  An
-    explicit partition count keeps the layout fixed for every round."""
-    parts = int(m.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_node = m.repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
-    by_group = m.repartition(parts, "g").persist(StorageLevel.MEMORY_AND_DISK)
-    return by_node, by_group
+def connected_components(members: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """(node, component): component is the smallest node id of the node's connected component.
 
-
-def connected_components(members: DataFrame, node: str = "node", group: str = "group",
-                         max_iterations: int = 100) -> DataFrame:
-    """(node, component): component is the smallest node id of the node's
-    connected component.  Min-label propagation node -> group -> node, with
-    pointer jumping (a node adopts its label's label) to shorten chains."""
+    Linking every node to the smallest one of each of its groups connects the
+    same nodes as all pairs would."""
     m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    m = stage(m, "cc-members")
-    by_node, by_group = _partitioned_copies(m)
-    labels = m.select("n").distinct().withColumn("label", F.col("n"))
-    for i in range(max_iterations):
-        group_min = by_node.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        proposed = by_group.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("pl"))
-        new = labels.join(proposed, "n", "left").select(
-            "n", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
-        hop = new.select(F.col("n").alias("label"), F.col("label").alias("hop_label"))
-        new = new.join(hop, "label", "left").select(
-            "n", "old", F.least(F.col("label"), F.coalesce(F.col("hop_label"), F.col("label"))).alias("label"))
-        new = stage(new.withColumn("changed", F.col("label") != F.col("old")), f"cc-labels-{i}")
-        changed = new.where(F.col("changed")).count()
-        labels = new.select("n", "label")
-        if changed == 0:
-            break
-    by_node.unpersist()
-    by_group.unpersist()
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    smallest = m.groupBy("g").agg(F.min("n").alias("low"))
+    return edge_components(m.join(smallest, "g"), "n", "low").withColumnRenamed("node", node)
 
 
-def neighbour_degree(members: DataFrame, node: str = "node", group: str = "group", lg_k: int = 21) -> DataFrame:
-    """(node, degree): distinct co-members over all of the node's groups.
+def neighbour_degree(members: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """(node, degree): the exact number of distinct co-members over all of the node's groups.
 
-    Each group builds one HLL sketch of its nodes; a node unions the sketches
-    of its groups and subtracts itself.  Below about 3/4 * 2^(lg_k-3)
-    neighbours the sketch keeps every coupon, so the count is exact there.
-    """
+    Nodes get dense numbers.  A group is a set of bitmaps over these numbers,
+    and a node unites the bitmaps of its groups, map-side first, without ever
+    listing pairs."""
     m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    sketches = m.groupBy("g").agg(F.hll_sketch_agg("n", lg_k).alias("sk"))
-    per_node = m.join(sketches, "g").groupBy("n").agg(F.hll_union_agg("sk").alias("u"))
-    return per_node.select(F.col("n").alias(node), (F.hll_sketch_estimate("u") - 1).cast("bigint").alias("degree"))
+    m = stage(m, "degree-members")
+    ids = dense_ids(m.select("n").distinct(), "id", start=0)
+    bits = (m.join(ids, "n").groupBy("g", F.bitmap_bucket_number("id").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits")))
+    united = m.join(bits, "g").groupBy("n", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("seen"))
+    return united.groupBy("n").agg((F.sum("seen") - 1).alias("degree")).withColumnRenamed("n", node)
 
 
 def pagerank(members: DataFrame, node: str = "node", group: str = "group", damping: float = 0.85,
-             relative_tolerance: float = 1e-3, max_iterations: int = 500) -> DataFrame:
+             relative_tolerance: float = 1e-3) -> DataFrame:
     """(node, rank_score) of the weighted co-membership graph, scores summing to 1.
 
     With w(a, b) the number of groups holding both a and b and W(a) the sum of
@@ -83,7 +59,7 @@ def pagerank(members: DataFrame, node: str = "node", group: str = "group", dampi
     S(g) sums r(a) / W(a) over g's nodes and n(b) counts b's groups.  Nodes
     without links (W = 0) spread their rank uniformly.  Iteration stops once
     the L1 change guarantees every score is within ``relative_tolerance`` of
-    the fixed point.
+    the fixed point.  Each round shrinks the change by ``damping``, so it always does.
     """
     m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     m = stage(m, "pr-members")
@@ -99,10 +75,12 @@ def pagerank(members: DataFrame, node: str = "node", group: str = "group", dampi
     threshold = relative_tolerance * teleport * (1.0 - damping) / damping
     ranks = nodes.select("n", "W", "k", F.lit(1.0 / total).alias("r"))
     ranks = stage(ranks, "pr-0")
-    by_node, by_group = _partitioned_copies(m)
-    for i in range(1, max_iterations + 1):
+    # An explicit partition count keeps the layout by group fixed for every round.
+    parts = int(m.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_group = m.repartition(parts, "g").persist(StorageLevel.MEMORY_AND_DISK)
+    for i in count(1):
         x = ranks.select("n", F.when(F.col("W") > 0, F.col("r") / F.col("W")).otherwise(0.0).alias("x"))
-        s = by_node.join(x, "n").groupBy("g").agg(F.sum("x").alias("S"))
+        s = by_group.join(x, "n").groupBy("g").agg(F.sum("x").alias("S"))
         incoming = by_group.join(s, "g").groupBy("n").agg(F.sum("S").alias("sum_s"))
         dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("r"), F.lit(0.0)).alias("D"))
         new = (ranks.join(incoming, "n", "left").crossJoin(dangling)
@@ -116,6 +94,5 @@ def pagerank(members: DataFrame, node: str = "node", group: str = "group", dampi
         ranks = new.select("n", "W", "k", F.col("r_new").alias("r"))
         if change < threshold:
             break
-    by_node.unpersist()
     by_group.unpersist()
     return ranks.select(F.col("n").alias(node), F.col("r").alias("rank_score"))

@@ -1,14 +1,10 @@
 """Surrogate keys.
 
 ``dense_ids`` numbers rows start, start+1, ... without gaps or repeats and
-without a global sort or a single-partition window: every row first gets
-``monotonically_increasing_id`` on a deterministic scan (partition index in
-the upper bits, position in the partition below), the per-partition counts
-(one small row per partition) become running offsets, and each row adds its
-partition's offset through a broadcast join.
-Inputs that are not a deterministic narrow plan over files are first staged
-as Parquet in the shared work folder so that a recomputed task reproduces the
-same numbering.
+without a global sort or a single-partition window.  Every row gets
+``monotonically_increasing_id`` (partition index in the upper bits, position in
+the partition below), which is stored with it.  The per-partition counts become
+running offsets, and each row adds its partition's offset.
 """
 
 from __future__ import annotations
@@ -33,17 +29,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def dense_ids(df: DataFrame, id_col: str, start: int = 1, deterministic: bool = False) -> DataFrame:
+def dense_ids(df: DataFrame, id_col: str, start: int = 1) -> DataFrame:
     """Add ``id_col`` numbering the rows from ``start`` with no gaps.
 
-    Set ``deterministic`` when ``df`` is a narrow plan over a file scan (no
-    shuffle), so the same partitioning and row order are reproduced on every
-    evaluation; otherwise the rows are staged first.  The offsets table has
-    one row per partition, so broadcasting it is bounded by the partition
-    count, never by the data.
+    The rows are first written with their partition and position, so both
+    passes over them see the same numbers however the files are split.  The
+    offsets table has one row per written partition, so broadcasting it is
+    bounded by the partition count, never by the data.
     """
-    base = df if deterministic else stage(df, f"ids-{id_col}")
-    with_mid = base.withColumn("_mid", F.monotonically_increasing_id())
+    with_mid = stage(df.withColumn("_mid", F.monotonically_increasing_id()), f"ids-{id_col}")
     with_mid = with_mid.withColumn("_part", F.shiftright(F.col("_mid"), _LOW_BITS))
     counts = with_mid.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # A window without partitioning over one row per input partition.

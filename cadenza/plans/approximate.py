@@ -21,9 +21,11 @@ QUANTILES = [0.5, 0.9, 0.99]
 
 
 def distinct_listeners(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Plays and estimated listeners per song; an empty user id is a value like any other, which the
+    sketch only sees with a prefix."""
     return (plays(log).groupBy("artist", "song")
             .agg(F.count(F.lit(1)).alias("plays"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).cast("double").alias("listeners_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "userId"), lg_k)).cast("double").alias("listeners_est")))
 
 
 def heavy_hitters(log: DataFrame, share: float = 0.001) -> DataFrame:

@@ -19,7 +19,7 @@ from cadenza.operators.keys import dense_ids
 from cadenza.operators.merge import first_per_key
 from cadenza.operators.ranking import top_k_per_group
 from cadenza.session import work_dir
-from cadenza.sinks import table_counts
+from cadenza.sinks import empty_tables, table_counts
 from cadenza.sources.tables import read_input
 
 RECORD_ORDER = ["song_file", "record_no"]
@@ -90,7 +90,7 @@ def songplays(log: DataFrame, songs_df: DataFrame, artists_df: DataFrame) -> Dat
     extra pass over the joined fact is needed.
     """
     p = plays(log).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length")
-    numbered = dense_ids(p, "songtable_id", start=1, deterministic=True)
+    numbered = dense_ids(p, "songtable_id", start=1)
     resolved = resolve_plays(numbered, song_lookup(songs_df, artists_df))
     return resolved.select(
         "songtable_id", F.col("ts").cast("double").alias("timestamp"), F.col("userId").alias("user_id"),
@@ -208,6 +208,10 @@ def preview_rows(spark: SparkSession, input_dir: str, table: str = "songs") -> D
     return preview(build(), key)
 
 
+SONGPLAYS = ("songtable_id long, timestamp double, user_id string, level string, song_id string, artist_id string, "
+             "session_id long, location string, user_agent string")
+
+
 def load_star(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the five keyed tables under ``output_dir``, replacing earlier contents.
 
@@ -218,6 +222,10 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str | None = None
     out = (output_dir or work_dir(spark, "keyed_star")).rstrip("/")
     log, catalog = _inputs(spark, input_dir)
     paths = {name: f"{out}/{name}" for name in ("songs", "artists", "time", "users", "songplays")}
+    # All five are emptied first: a load that fails leaves no old facts beside new dimensions.
+    frames = {"songs": songs(catalog), "artists": artists(catalog), "time": time_dim(log), "users": users(log)}
+    empty_tables(spark, {paths[name]: frame for name, frame in frames.items()})
+    empty_tables(spark, {paths["songplays"]: spark.createDataFrame([], SONGPLAYS)})
     songs(catalog).write.mode("overwrite").parquet(paths["songs"])
     artists(catalog).write.mode("overwrite").parquet(paths["artists"])
     stored_songs = spark.read.parquet(paths["songs"])

@@ -169,7 +169,7 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
         so_far = committed_fact_rows(spark, root, number)
         p = batch_plays.select("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist",
                                "length")
-        numbered = dense_ids(p, "songtable_id", start=so_far + 1, deterministic=True)
+        numbered = dense_ids(p, "songtable_id", start=so_far + 1)
         fact = keyed.resolve_plays(numbered, lookup).select(
             "songtable_id", F.col("ts").cast("double").alias("timestamp"), F.col("userId").alias("user_id"),
             "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",

@@ -87,7 +87,8 @@ def write_bucketed(df: DataFrame, table: str, path: str, partition_key: list[str
     external table of that name (never a managed one); returns the table."""
     spark = df.sparkSession
     ensure_replaceable(spark, table)
-    (df.write.mode("overwrite").format("parquet").option("path", path)
+    # One task per bucket, so each bucket is one sorted file.
+    (df.repartition(buckets, *partition_key).write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, *partition_key).sortBy(*partition_key, *clustering).saveAsTable(table))
     return spark.table(table)
 

@@ -18,18 +18,25 @@ from cadenza.operators.keys import dense_ids, stage
 from cadenza.operators.quality import duplicate_keys, orphan_references, require_not_null
 from cadenza.schemas import STAGING_EVENTS, STAGING_SONGS
 from cadenza.session import work_dir
-from cadenza.sinks import table_counts
+from cadenza.sinks import empty_tables, path_exists, table_counts
 from cadenza.sources.tables import read_input
 
 FACT_REQUIRED = ["ts", "userId", "level", "sessionId", "location", "userAgent"]
 SONGPLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                     "session_id", "location", "user_agent"]
 
+SONGPLAYS = ("songplay_id long, start_time timestamp, user_id string, level string, song_id string, "
+             "artist_id string, session_id double, location string, user_agent string")
+
 
 def staging_events(log: DataFrame) -> DataFrame:
     """Every log row in the staging types (session id as double); ANSI casts
     make a value that does not fit fail the job."""
-    return log.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_EVENTS.fields])
+    session = F.col("sessionId").cast("double")
+    exact = F.when(F.col("sessionId").isNull() | (session.cast("bigint") == F.col("sessionId")), session).otherwise(
+        F.raise_error(F.concat(F.lit("session id does not fit a double: "), F.col("sessionId").cast("string"))).cast("double"))
+    return log.select(*[(exact if f.name == "sessionId" else F.col(f.name).cast(f.dataType)).alias(f.name)
+                        for f in STAGING_EVENTS.fields])
 
 
 def staging_songs(catalog: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def time_dim(staged_events: DataFrame) -> DataFrame:
         T.year_of(ms).alias("year"), T.weekday_sunday_zero_text(ms).alias("weekday"))
 
 
-def songplays(staged_events: DataFrame, staged_songs: DataFrame, check: bool = True) -> DataFrame:
+def songplays(staged_events: DataFrame, staged_songs: DataFrame, check: bool = True, start: int = 0) -> DataFrame:
     """Each play joined to every staged song with equal title, artist name and
     duration; a miss keeps one row with NULL ids.  Fails before producing rows
     when a play holds NULL in a required column (every fact row takes those
@@ -80,7 +87,7 @@ def songplays(staged_events: DataFrame, staged_songs: DataFrame, check: bool = T
         T.epoch_ms_to_whole_second("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
         "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"))
-    return dense_ids(joined, "songplay_id", start=0).select(*SONGPLAY_COLUMNS)
+    return dense_ids(joined, "songplay_id", start=start).select(*SONGPLAY_COLUMNS)
 
 
 def key_audit(songs_df: DataFrame, artists_df: DataFrame, users_df: DataFrame, time_df: DataFrame,
@@ -152,7 +159,7 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str | None = None
 
     With ``reset`` every table is emptied first, so a rerun gives the same
     tables; without it each statement appends, as an insert-select does, and
-    a rerun adds a second copy.  The fact is checked for NULL required columns
+    a rerun adds a second copy whose ids continue after the highest one.  The fact is checked for NULL required columns
     before it is written; tables loaded before a failed check stay loaded."""
     out = (output_dir or work_dir(spark, "warehouse")).rstrip("/")
     mode = "overwrite" if reset else "append"
@@ -160,11 +167,19 @@ def load_star(spark: SparkSession, input_dir: str, output_dir: str | None = None
     ev = spark.read.schema(STAGING_EVENTS).parquet(f"{out}/staging_events")
     sg = spark.read.schema(STAGING_SONGS).parquet(f"{out}/staging_songs")
     paths = {name: f"{out}/{name}" for name in ("users", "songs", "artists", "time", "songplays")}
+    start = 0
+    if reset:
+        # All five are emptied first: a refused fact leaves no earlier fact beside new dimensions.
+        empty_tables(spark, {paths["users"]: users(ev), paths["songs"]: songs(sg), paths["artists"]: artists(sg),
+                             paths["time"]: time_dim(ev), paths["songplays"]: spark.createDataFrame([], SONGPLAYS)})
+    elif path_exists(spark, paths["songplays"]):
+        last = spark.read.parquet(paths["songplays"]).agg(F.max("songplay_id")).first()[0]
+        start = 0 if last is None else last + 1
     users(ev).write.mode(mode).parquet(paths["users"])
     songs(sg).write.mode(mode).parquet(paths["songs"])
     artists(sg).write.mode(mode).parquet(paths["artists"])
     time_dim(ev).write.mode(mode).parquet(paths["time"])
-    songplays(ev, sg).write.mode(mode).parquet(paths["songplays"])
+    songplays(ev, sg, start=start).write.mode(mode).parquet(paths["songplays"])
     return table_counts(spark, paths)
 
 

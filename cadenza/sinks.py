@@ -59,6 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def empty_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Replace the table at each path by an empty one with the columns of its frame, which is not run."""
+    for path, df in tables.items():
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+
+
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """table_name and row_count of each written Parquet folder, read back."""
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))

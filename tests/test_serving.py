@@ -1,6 +1,7 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.plans import serving
 from cadenza.schemas import CSV_EVENT_FIELDS, EXTRACT_FIELDS
@@ -84,11 +85,14 @@ def test_bucketed_store_reads_one_bucket_for_one_session(spark, sf001, tmp_path)
         __import__("cadenza.sources.tables", fromlist=["read_input"]).read_input(spark, sf001, "activity_csv_lines")))
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, expected.collect()))
     sid = table.first().session_id
-    lookup = table.where(f"session_id = {sid}").orderBy("itemInSession")
+    lookup = table.where(f"session_id = {sid}")
     plan = lookup._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 1 out of 8" in plan
     items = [r.itemInSession for r in lookup.collect()]
     assert items == sorted(items)
+    # Every session lies in one file, also when no small partitions are merged.
+    files = table.select("session_id", F.input_file_name().alias("f")).distinct()
+    assert files.count() == table.select("session_id").distinct().count()
 
 
 def test_tables_load_counts(spark, sf0001, tmp_path):
