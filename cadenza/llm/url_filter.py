@@ -70,7 +70,9 @@ def segment(name: str, cost: dict[str, float], unknown: float) -> list[str]:
 
 
 def _words(cost: dict[str, float], unknown: float, *parts: str) -> list[str]:
-    return [w for part in parts for name in re.findall(WORD, part.lower()) for w in segment(name, cost, unknown)]
+    """The known words of ``parts``; single letters are left over from unknown names and say nothing."""
+    return [w for part in parts for name in re.findall(WORD, part.lower())
+            for w in segment(name, cost, unknown) if len(w) > 1]
 
 
 def _host_words(cost: dict[str, float], unknown: float, seeds: frozenset[str]):
@@ -79,7 +81,8 @@ def _host_words(cost: dict[str, float], unknown: float, seeds: frozenset[str]):
             rows = []
             for host in frame["host"]:
                 words = _words(cost, unknown, host)
-                rows += [(w, not seeds.isdisjoint(words)) for w in words]
+                # The empty word counts the hosts themselves.
+                rows += [(w, not seeds.isdisjoint(words)) for w in ["", *words]]
             yield pd.DataFrame(rows, columns=["word", "blocked"])
     return run
 
@@ -119,11 +122,13 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, seed_terms: lis
     table = (words.groupBy("word").agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"))
              .orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(max_words).collect())
     seen = {r["word"]: (r["bad"], r["good"]) for r in table}
+    blocked, others = seen.pop("", (0, 0))
+    prior = math.log((blocked + 1) / (others + 1))
     seen |= {w: (seen.get(w, (0, 0))[0] + 1, seen.get(w, (0, 0))[1]) for w in seed_terms}
     bad, good = (sum(v[i] + SMOOTHING for v in seen.values()) for i in (0, 1))
     odds = {w: math.log((b + SMOOTHING) / bad) - math.log((g + SMOOTHING) / good) for w, (b, g) in seen.items()}
     schema = StructType([*parts.schema.fields, StructField("score", DoubleType())])
-    scored = parts.mapInPandas(_verdicts(cost, unknown, odds, math.log(0.1)), schema)
+    scored = parts.mapInPandas(_verdicts(cost, unknown, odds, prior), schema)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     given = F.create_map(*[F.lit(x) for item in rules.items() for x in item])
     return scored.select("page_id", "host", "path", rule.alias("rule"), "score").select(
