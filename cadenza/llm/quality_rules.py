@@ -48,7 +48,7 @@ def _repeated_words(words: Column) -> Column:
         numbered = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
         flagged = with_value(numbered, lambda s: F.filter(s, lambda x, k: F.get(s, k - 1)["h"].eqNullSafe(x["h"])
                                                           | F.get(s, k + 1)["h"].eqNullSafe(x["h"])))
-        return F.array_sort(F.transform(flagged, lambda x: x["i"]))
+        return F.sort_array(F.transform(flagged, lambda x: x["i"]))
 
     def covered(starts: Column) -> Column:
         nexts = F.transform(starts, lambda p, k: F.least(F.coalesce(F.get(starts, k + 1) - p, F.lit(3)), F.lit(3)))
@@ -73,28 +73,34 @@ def with_profile(docs: DataFrame) -> DataFrame:
     # Each step's arrays are columns of their own, so they are computed once.
     parts = docs.select(*[f"`{c}`" for c in plain], words_of(F.col("text")).alias("words"),
                         F.regexp_replace(text, "[\\p{Ll} \\t\\n\\x0B\\f\\r]+", "").alias("rest"))
+    parts = parts.withColumn("word_chars", F.length(F.array_join("words", "")).cast("bigint"))
     return parts.select(
         *[f"`{c}`" for c in plain],
         F.size("words").cast("bigint").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
+        "word_chars",
         (F.length("rest") - F.length(F.translate("rest", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         with_value(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(_repeated_words(F.col("words")), F.lit(0)).cast("bigint").alias("n_repeat_words"),
-        character_histogram(text, F.col("words"), F.col("rest")).alias("chars"),
+        character_histogram(text, F.col("word_chars"), F.col("rest")).alias("chars"),
         word_histogram(F.col("words")).alias("common"))
 
 
-def character_histogram(text: Column, words: Column, rest: Column) -> Column:
+def character_histogram(text: Column, word_chars: Column, rest: Column) -> Column:
     """Lower-case letters, white space, each of ``OTHER_CLASSES``, and other characters of ``text``.
 
-    ``rest`` is ``text`` without lower-case letters and white space; little is
-    left of ordinary prose, so counting classes there is cheap.
+    ``rest`` is ``text`` without lower-case letters and white space.  The
+    classes are taken out of it one after another, so each search reads only
+    what the ones before it left.
     """
-    spaces = F.length(text) - F.length(F.array_join(words, ""))
-    counts = [F.length(rest) - F.length(F.regexp_replace(rest, f"[{c}]+", "")) for c in OTHER_CLASSES]
-    return with_value(F.array(*counts), lambda x: F.concat(
-        F.array(F.length(text) - F.length(rest) - spaces, spaces), x,
-        F.array(F.length(rest) - F.aggregate(x, F.lit(0), lambda a, n: a + n))))
+    def lengths(left: Column, classes: list[str]) -> Column:
+        if not classes:
+            return F.array(F.length(left))
+        return with_value(left, lambda x: F.concat(
+            F.array(F.length(x)), lengths(F.regexp_replace(x, f"[{classes[0]}]+", ""), classes[1:])))
+
+    spaces = (F.length(text) - word_chars).cast("int")
+    return F.concat(F.array(F.length(text) - F.length(rest) - spaces, spaces), with_value(
+        lengths(rest, OTHER_CLASSES), lambda x: F.transform(x, lambda n, i: n - F.coalesce(F.get(x, i + 1), F.lit(0)))))
 
 
 def word_histogram(words: Column) -> Column:
@@ -102,8 +108,9 @@ def word_histogram(words: Column) -> Column:
     def occurrences(found: Column, word: str) -> Column:
         return F.size(found) - F.size(F.array_remove(found, word))
 
-    forms = ALL_COMMON_WORDS + [word.capitalize() for word in ALL_COMMON_WORDS]
-    found = F.transform(F.filter(words, lambda x: x.isin(forms)), F.lower)
+    capitalised = [word.capitalize() for word in ALL_COMMON_WORDS]
+    found = F.transform(F.filter(words, lambda x: x.isin(ALL_COMMON_WORDS + capitalised)),
+                        lambda x: F.when(x.isin(capitalised), F.lower(x)).otherwise(x))
     return with_value(found, lambda f: F.array(
         *[occurrences(f, word) for word in ALL_COMMON_WORDS], F.size(words) - F.size(f)))
 
