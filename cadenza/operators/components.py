@@ -2,8 +2,9 @@
 
 Star contraction: every round links each node's larger neighbours, and then its
 smaller ones, to the smallest node around it.  Long chains shorten by a
-constant factor each round, and the rounds end only when nothing changes.  Each
-round is two aggregations and two joins on the edges.  A node with very many
+constant factor each round, and the rounds end only when every node is linked
+to the smallest node of its component and to nothing else.  Each round is two
+aggregations and two joins on the edges.  A node with very many
 neighbours is spread over several tasks by a salt.
 """
 
@@ -24,6 +25,15 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
     return edges.withColumn("salt", F.pmod(F.hash("y"), F.lit(SALTS))).join(copies, ["x", "salt"]).drop("salt")
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every ``x`` of links (x, y) has one ``y``, which is no ``x`` itself."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("x").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("y").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e")).select("e.*")
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 OR (up = 1 AND down = 1)").agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node of the undirected ``edges``; component is its smallest node.
 
@@ -32,12 +42,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     known = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
     pairs = stage(known.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y")).distinct(), "pairs")
     loops = pairs.where("x = y").select(F.col("x").alias("node"))
-    links, before = pairs.where("x <> y"), None
-    while True:
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("x", "y").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
+    links = pairs.where("x <> y")
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("y").alias("x"), F.col("x").alias("y")))
         larger = _with_smallest(both).where("y > x").select(F.col("y").alias("x"), F.col("m").alias("y"))
         smaller = _with_smallest(larger).select(F.explode(F.array(
