@@ -37,9 +37,14 @@ def _batch_path(root: str, table: str, batch: int) -> str:
     return f"{root}/{table}/batch={batch:05d}"
 
 
+def _is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was completed; a stopped one leaves the folder without the marker."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     path = f"{root}/_commits"
-    if not path_exists(spark, path):
+    if not _is_written(spark, path):
         return []
     return sorted(r.batch for r in spark.read.parquet(path).select("batch").distinct().collect())
 
@@ -49,7 +54,7 @@ def committed_fact_rows(spark: SparkSession, root: str, before: int) -> int:
     commit records (one small row per batch), so ids continue without
     rereading earlier facts."""
     path = f"{root}/_commits"
-    if not path_exists(spark, path):
+    if not _is_written(spark, path):
         return 0
     total = (spark.read.parquet(path).where(F.col("batch") < before).dropDuplicates(["batch"])
              .agg(F.sum("fact_rows")).first()[0])
@@ -111,8 +116,8 @@ def file_batches(log: DataFrame, files_per_batch: int, root: str) -> tuple[DataF
     spark = log.sparkSession
     plan_path = f"{root}/_plan"
     files = log.select("log_file").distinct()
-    if not path_exists(spark, plan_path):
-        stage(_number_files(files, files_per_batch, 0), "log-file-batches").write.parquet(plan_path)
+    if not _is_written(spark, plan_path):
+        stage(_number_files(files, files_per_batch, 0), "log-file-batches").write.mode("overwrite").parquet(plan_path)
     else:
         planned = spark.read.parquet(plan_path)
         last = planned.agg(F.max("batch")).first()[0]
@@ -125,6 +130,18 @@ def file_batches(log: DataFrame, files_per_batch: int, root: str) -> tuple[DataF
     return mapping, (last + 1 if last is not None else 0)
 
 
+def rows_of_batch(log: DataFrame, mapping: DataFrame, number: int) -> DataFrame:
+    """The log rows of one batch's files.
+
+    A batch is a run of file names, so its first and last name let the scan skip
+    everything outside them.
+    """
+    files = mapping.where(F.col("batch") == number).select("log_file")
+    first, last = files.agg(F.min("log_file"), F.max("log_file")).first()
+    # At most files_per_batch names: a broadcast bounded by the batch size.
+    return log.where(F.col("log_file").between(first, last)).join(F.broadcast(files), "log_file", "left_semi")
+
+
 def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None = None,
                      files_per_batch: int = 24) -> DataFrame:
     """Apply the log to the keyed star batch by batch, committing after each.
@@ -137,9 +154,9 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
     root = (output_dir or work_dir(spark, "incremental")).rstrip("/")
     log = read_input(spark, input_dir, "play_log")
     catalog = read_input(spark, input_dir, "song_catalog")
-    if not path_exists(spark, f"{root}/songs"):
-        keyed.songs(catalog).write.mode("overwrite").parquet(f"{root}/songs")
-        keyed.artists(catalog).write.mode("overwrite").parquet(f"{root}/artists")
+    for name, build in (("songs", keyed.songs), ("artists", keyed.artists)):
+        if not _is_written(spark, f"{root}/{name}"):
+            build(catalog).write.mode("overwrite").parquet(f"{root}/{name}")
     songs = spark.read.parquet(f"{root}/songs")
     artists = spark.read.parquet(f"{root}/artists")
     lookup = keyed.song_lookup(songs, artists)
@@ -152,9 +169,7 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
     for number in range(batches):
         if number in done:
             continue
-        # At most files_per_batch names: a broadcast bounded by the batch size.
-        batch_files = F.broadcast(mapping.where(F.col("batch") == number).select("log_file"))
-        batch_plays = plays(log.join(batch_files, "log_file", "left_semi"))
+        batch_plays = plays(rows_of_batch(log, mapping, number))
         # Earlier instants can only collide within this batch's time range; the
         # range filter lets Parquet statistics skip the files of other periods.
         lo, hi = batch_plays.agg(F.min("ts"), F.max("ts")).first()

@@ -72,3 +72,25 @@ def test_batch_plan_is_kept_when_new_files_arrive(spark, sf0001, tmp_path):
     after = {r.log_file: r.batch for r in again.collect()}
     assert all(after[f] == b for f, b in before.items())
     assert n_again == n_first + 1 and {after[f] for f in names[-5:]} == {n_first}
+
+
+def test_resume_after_a_stop_during_the_first_writes(spark, sf0001, tmp_path):
+    # Folders as a stopped write leaves them: there, but without data or marker.
+    for name in ("songs", "_plan", "_commits"):
+        (tmp_path / name / "_temporary").mkdir(parents=True)
+    assert_matches_sql(loading.load_incremental(spark, sf0001, str(tmp_path), files_per_batch=40), sf0001,
+                       loading.INCREMENTAL_LOG_LOAD_SQL)
+
+
+def test_a_batch_scans_only_its_range_of_files(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/play_log.parquet")
+    mapping, _ = loading.file_batches(log, 10, str(tmp_path))
+    rows = loading.rows_of_batch(log, mapping, 1)
+    names = sorted(r[0] for r in log.select("log_file").distinct().collect())[10:20]
+    assert sorted(r[0] for r in rows.select("log_file").distinct().collect()) == names
+    # Plans print file names whole only with a longer limit.
+    limit = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", limit)
+    assert f"GreaterThanOrEqual(log_file,{names[0]})" in plan and f"LessThanOrEqual(log_file,{names[-1]})" in plan
