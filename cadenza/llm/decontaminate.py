@@ -1,11 +1,11 @@
 """Finding benchmark passages in training documents, edited copies included.
 
-Seeds join the two sides: short word n-grams of the test items.  Frequent
-n-grams would match everywhere, so every stretch of an item is represented by
-the n-gram that is rarest in the whole corpus.  An item keeps a seed in every
-stretch, however often its passage was copied.  Where enough seeds of one item
-fall near each other in a document, Smith-Waterman alignment of the words gives
-the score, which tolerates replaced, added and missing words.
+Seeds join the two sides: all short word n-grams of the test items.  An edit
+spoils only the n-grams that it touches, so one run of ``n`` unchanged words is
+enough to find a copy.  Frequent n-grams also match elsewhere; such places are
+dropped as soon as they share too few words with the item to reach the wanted
+score.  For the others, Smith-Waterman alignment of the words gives the score,
+which tolerates replaced, added and missing words.
 
 The documents are read in place and never shuffled.  The index of test items
 travels to the tasks in blocks of bounded size, with one pass over the documents
@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.shingles import plain_word_hashes, shingle_hashes
@@ -55,26 +55,11 @@ def _item_grams(n: int):
     return run
 
 
-def _gram_counts(n: int, grams: np.ndarray):
-    """Documents per benchmark n-gram, summed over each batch."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            counts = np.zeros(len(grams), np.int64)
-            for text in frame["text"]:
-                found = shingle_hashes(plain_word_hashes(text), n).view(np.int64)
-                at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                counts[np.unique(at[grams[at] == found])] += 1
-            hit = np.flatnonzero(counts)
-            yield pd.DataFrame({"gram": grams[hit], "docs": counts[hit]})
-    return run
-
-
-def _matches(n: int, seeds: pd.DataFrame, items: dict[int, np.ndarray], min_seeds: float, min_score: float):
+def _matches(n: int, seeds: pd.DataFrame, items: dict[int, np.ndarray], min_score: float):
     grams, owner, place = (seeds[c].to_numpy() for c in ("gram", "item_id", "pos"))
-    seeds_of = seeds.groupby("item_id").size().to_dict()
 
     def passages(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item, start, end) where seeds of an item gather in a document."""
+        """(item, start, end) of the places in a document where an item may reach ``min_score``."""
         found = shingle_hashes(words, n).view(np.int64)
         low, high = np.searchsorted(grams, found), np.searchsorted(grams, found, side="right")
         hits = np.flatnonzero(high > low)
@@ -85,15 +70,18 @@ def _matches(n: int, seeds: pd.DataFrame, items: dict[int, np.ndarray], min_seed
         # Where the item would start if this seed is in its place.
         start, item = np.repeat(hits, count) - place[seed], owner[seed]
         order = np.lexsort((start, item))
-        start, item, seed = start[order], item[order], seed[order]
+        start, item = start[order], item[order]
         begin = 0
         for end in range(1, len(start) + 1):
-            length = len(items[int(item[begin])])
-            if end < len(start) and item[end] == item[begin] and start[end] - start[end - 1] <= length // 4 + 2:
+            query = items[int(item[begin])]
+            # Each added word costs 1, so a passage with the wanted score has no more of them.
+            slack = int((1 - min_score) * len(query)) + 1
+            if end < len(start) and item[end] == item[begin] and start[end] - start[end - 1] <= slack:
                 continue
-            if len(np.unique(seed[begin:end])) >= min_seeds * seeds_of[int(item[begin])]:
-                slack = length // 4 + 2
-                yield int(item[begin]), max(0, int(start[begin]) - slack), int(start[end - 1]) + length + slack
+            first, last = max(0, int(start[begin]) - slack), int(start[end - 1]) + len(query) + slack
+            # The score is at most the number of the item's words that occur here.
+            if np.isin(query, words[first:last]).sum() >= min_score * len(query):
+                yield int(item[begin]), first, last
             begin = end
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,14 +101,14 @@ def _matches(n: int, seeds: pd.DataFrame, items: dict[int, np.ndarray], min_seed
     return run
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 3, stretch: int = 3, min_seeds: float = 0.1,
-               min_score: float = 0.4, block_words: int = 4_000_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 3, min_score: float = 0.4,
+               block_words: int = 4_000_000) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word): test items found in ``docs``.
 
     ``score`` is the alignment score over the item's length, 1 for a full copy;
-    results have at least ``min_score``.  An item of m words has about
-    ``m / stretch`` seeds, of which a share of ``min_seeds`` must gather in one
-    place.  The index is sent to tasks in blocks of about ``block_words`` words.
+    results have at least ``min_score``.  A copy is found if it has ``n``
+    unchanged words of the item in a row.  The index is sent to tasks in blocks
+    of about ``block_words`` words.
 
     Words are lower-cased runs of letters and digits, so case and punctuation
     do not matter.  Items and documents without words match nothing, as do rows
@@ -137,19 +125,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 3, stretch: int =
     found = []
     for block in range(blocks):
         mine = F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block
-        # At most about block_words numbers, whatever the size of the benchmark.
-        distinct = np.sort(grams.where(mine).select("gram").distinct().toPandas()["gram"].to_numpy(np.int64))
-        if not len(distinct):
+        # At most about block_words rows, whatever the size of the benchmark.
+        seeds = grams.where(mine).toPandas().sort_values(["gram", "item_id", "pos"])
+        if seeds.empty:
             continue
-        counts = docs.select("text").mapInPandas(_gram_counts(n, distinct), "gram long, docs long")
-        counts = counts.groupBy("gram").agg(F.sum("docs").alias("docs"))
-        rarest = Window.partitionBy("item_id", F.floor(F.col("pos") / stretch)).orderBy("docs", "pos")
-        seeds = (grams.where(mine).join(counts, "gram", "left").fillna(0, ["docs"])
-                 .withColumn("rank", F.row_number().over(rarest)).where("rank = 1")
-                 .select("gram", "item_id", "pos").toPandas().sort_values(["gram", "item_id", "pos"]))
         texts = items.where(mine).toPandas()
         words = {int(i): plain_word_hashes(t) for i, t in zip(texts["item_id"], texts["text"])}
-        found.append(docs.mapInPandas(_matches(n, seeds, words, min_seeds, min_score), RESULT))
+        found.append(docs.mapInPandas(_matches(n, seeds, words, min_score), RESULT))
     if not found:
         return spark.createDataFrame([], RESULT)
     return reduce(DataFrame.unionByName, found)

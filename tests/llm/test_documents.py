@@ -73,6 +73,15 @@ def test_leaks_are_found_in_edited_copies(spark):
     assert decontaminate.find_leaks(frame(spark, []), items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_leaks_are_found_with_every_few_words_replaced(spark, every):
+    item = [f"w{i}" for i in range(40)]
+    edited = " ".join(w if i % every else "changed" for i, w in enumerate(item))
+    found = decontaminate.find_leaks(spark.createDataFrame([(1, edited)], "doc_id long, text string"),
+                                     spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)] and found[0].score >= 1 - 2 / every
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     texts = [(1, "é a.b@c.de, 10.0.0.1 or 999.1.1.1"), (2, "4111 1111 1111 1111 +1 (555) 123-4567"), (3, None),
