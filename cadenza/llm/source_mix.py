@@ -1,19 +1,20 @@
 """Interleaving documents of several sources to target weights.
 
 Each source's documents are cut into blocks of about equal text length.  Time
-runs in slots, one block each.  With a weight of w (of 1 in total), block j of a
-source may be placed from slot floor(j / w) on and must be placed before slot
-ceil((j + 1) / w).  In every slot the released block with the earliest
-deadline goes first.  This keeps every source within one block of its share
-``w * t`` after any number of slots t, for as long as it has blocks.
-
-Weights are whole shares of a cycle, and the schedule repeats with the cycle,
-so the slot of any block follows from one cycle's pattern.  The pattern has
-``resolution`` entries however large the corpus is.
+runs in slots, one block each.  A binary tree joins the sources, the two
+lightest parts first.  Every part deals its slots to its two halves by rounding
+their shares, so the slot of any block follows from its number alone, by one
+division per level of the tree.  After any number of slots t, a source of
+weight w (of 1 in total) has had ``w * t`` blocks, give or take less than two,
+for as long as it has blocks.  Weights are rounded to 1 / ``UNITS``, which adds
+at most about half a block in the first billion slots.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,64 +23,74 @@ from cadenza.sources.tables import read_input
 
 # Documents without a source form a source of their own under this name.
 NO_SOURCE = ""
+# Weights are whole multiples of 1 / UNITS, so that slots are exact in 64 bits.
+UNITS = 2 ** 30
 
 
-def source_shares(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.7,
-                  resolution: int = 1000) -> DataFrame:
-    """(source, share): whole shares of a cycle of about ``resolution`` slots, at least 1 each.
+def source_weights(docs: DataFrame, weights: dict[str, float] | None = None,
+                   temperature: float = 0.7) -> dict[str, float]:
+    """The weight of each source in ``docs``, 1 in total.
 
     Without ``weights`` a source weighs its number of documents to the power
     ``temperature``, which lifts small sources.  A source missing from
     ``weights`` weighs as much as the smallest one named.
     """
+    # One row per source, not per document.
     sizes = docs.groupBy(F.coalesce("source", F.lit(NO_SOURCE)).alias("source")).agg(
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("n")).collect()
     if weights:
-        named = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
-        weight = F.coalesce(F.try_element_at(named, F.col("source")), F.lit(min(weights.values()))).cast("double")
+        raw = {r["source"]: weights.get(r["source"], min(weights.values())) for r in sizes}
     else:
-        weight = F.pow(F.col("n").cast("double"), F.lit(temperature))
-    # One row per source, not per document.
-    total = F.sum("weight").over(Window.partitionBy(F.lit(0)))
-    return (sizes.withColumn("weight", weight)
-            .select("source", F.greatest(F.round(F.col("weight") / total * resolution), F.lit(1.0))
-                    .cast("int").alias("share")))
-
-
-def _next_source(shares: Column, placed: Column, slot: Column, cycle: Column) -> Column:
-    """Index of the released block with the earliest deadline; ties go to the first source."""
-    sources = F.zip_with(shares, placed, lambda s, j: F.struct(
-        F.floor(j * cycle / s).alias("release"), F.ceil((j + 1) * cycle / s).alias("deadline")))
-    timed = F.transform(sources, lambda w, i: F.struct(
-        F.when(w["release"] <= slot, w["deadline"]).otherwise(F.lit(2 ** 62)).alias("deadline"), i.alias("i")))
-    return F.array_min(timed)["i"]
-
-
-def cycle_pattern(shares: DataFrame) -> DataFrame:
-    """(source, share, cycle, turn, offset): the slot within the cycle of each source's ``turn``-th block."""
-    row = shares.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("s"))
-    row = row.select("s", F.col("s.share").alias("shares"),
-                     F.aggregate("s", F.lit(0).cast("bigint"), lambda a, x: a + x["share"]).alias("cycle"))
-
-    def place(state: Column, slot: Column) -> Column:
-        chosen = _next_source(F.col("shares"), state["placed"], slot, F.col("cycle"))
-        return with_value(chosen, lambda c: F.struct(
-            F.transform(state["placed"], lambda n, i: F.when(i == c, n + 1).otherwise(n)).alias("placed"),
-            F.concat(state["order"], F.array(c)).alias("order")))
-
-    start = F.struct(F.transform("shares", lambda s: F.lit(0).cast("bigint")).alias("placed"),
-                     F.array().cast("array<int>").alias("order"))
-    slots = F.sequence(F.lit(0).cast("bigint"), F.col("cycle") - 1)
-    # An empty corpus has no sources and so no slots.
-    order = row.where(F.size("s") > 0).select("s", "cycle", F.aggregate(slots, start, place)["order"].alias("order"))
-    placed = order.select("s", "cycle", F.posexplode("order").alias("offset", "i")).select(
-        F.get("s", F.col("i")).alias("s"), "cycle", "offset")
-    turn = F.row_number().over(Window.partitionBy("s.source").orderBy("offset")) - 1
-    return placed.select("s.source", "s.share", "cycle", turn.alias("turn"), "offset")
+        raw = {r["source"]: r["n"] ** temperature for r in sizes}
+    total = sum(raw.values())
+    return {source: weight / total for source, weight in raw.items()}
+
+
+def source_places(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
+    """(source, path): the way from each source to the root of the tree.
+
+    A step has the weights of the part and of the part it belongs to, in units
+    of 1 / ``UNITS``, and whether it is the first of the two halves.
+    """
+    parent, weight = {}, {i: max(1, round(weights[s] * UNITS)) for i, s in enumerate(sorted(weights))}
+    heap = [(w, i) for i, w in weight.items()]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        (a, first), (b, second) = heapq.heappop(heap), heapq.heappop(heap)
+        joined = len(weight)
+        weight[joined] = a + b
+        parent[first], parent[second] = (joined, 1), (joined, 0)
+        heapq.heappush(heap, (a + b, joined))
+    paths = []
+    for i in range(len(weights)):
+        path = []
+        while i in parent:
+            up, first = parent[i]
+            path.append({"part": weight[i], "whole": weight[up], "first": first})
+            i = up
+        paths.append(path)
+    step = pa.struct([(name, pa.int64()) for name in ("part", "whole", "first")])
+    return spark.createDataFrame(pa.table({"source": pa.array(sorted(weights), pa.string()),
+                                           "path": pa.array(paths, pa.list_(step))}))
+
+
+def slot_of(block: str, path: str) -> Column:
+    """The slot of a source's block, counted from 0."""
+    def up(turn: Column, step: Column) -> Column:
+        # floor(((2 * turn + 1) * whole - first) / (2 * part)), in parts that fit 64 bits.
+        return with_value(F.struct((turn * 2 + 1).alias("n"), (step["part"] * 2).alias("d")), lambda x: (
+            _div(x["n"], x["d"]) * step["whole"] + _div((x["n"] % x["d"]) * step["whole"] - step["first"], x["d"])))
+
+    return F.aggregate(path, F.col(block).cast("bigint"), up)
+
+
+def _div(a: Column, b: Column) -> Column:
+    """Whole-number division."""
+    return F.call_function("div", a, b)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 50_000,
-                temperature: float = 0.7, resolution: int = 1000, buckets: int = 1024) -> DataFrame:
+                temperature: float = 0.7, buckets: int = 1024) -> DataFrame:
     """Add ``block`` and ``slot`` to ``docs``: reading by ``slot`` interleaves the sources to their weights.
 
     Every row stays, once.  Within a source, rows follow a fixed pseudo-random
@@ -110,15 +121,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     placed = (rows.withColumn("inside", F.coalesce(F.sum("chars").over(inside), F.lit(0)))
               .join(starts, ["source", "bucket"])
               .withColumn("block", F.floor((F.col("start") + F.col("inside")) / F.lit(block_chars))))
-    pattern = cycle_pattern(source_shares(docs, weights, temperature, resolution))
-    cycles = pattern.select("source", "share", "cycle").distinct()
-    turns = pattern.select("source", "turn", "offset")
-    blocks = placed.groupBy("source", "block").agg(F.count(F.lit(1)).alias("n")).drop("n")
-    slots = (blocks.join(cycles, "source")
-             .withColumn("turn", F.pmod("block", "share").cast("int"))
-             .join(turns, ["source", "turn"])
-             .select("source", "block", (F.floor(F.col("block") / F.col("share")) * F.col("cycle")
-                                         + F.col("offset")).alias("slot")))
+    places = source_places(docs.sparkSession, source_weights(docs, weights, temperature))
+    slots = (placed.select("source", "block").distinct().join(places, "source")
+             .select("source", "block", slot_of("block", "path").alias("slot")))
     out = placed.join(slots, ["source", "block"])
     return out.select(*[F.col(f"row.`{c}`").alias(c) for c in columns], "block", "slot")
 

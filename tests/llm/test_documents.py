@@ -116,7 +116,7 @@ def test_mixing_stays_within_a_block_of_the_weights(spark):
     docs = spark.createDataFrame([(i, "t" * 100, "a" if i % 4 else ("b" if i % 8 else None)) for i in range(4000)],
                                  "doc_id long, text string, source string")
     weights = {"a": 0.5, "b": 0.3, "": 0.2}
-    rows = source_mix.mix_sources(docs, weights, block_chars=1000, resolution=10, buckets=16).collect()
+    rows = source_mix.mix_sources(docs, weights, block_chars=1000, buckets=16).collect()
     assert len(rows) == 4000
     slots = {r.slot: r.source or "" for r in rows}
     last = {s: max(k for k, v in slots.items() if v == s) for s in weights}
@@ -127,6 +127,16 @@ def test_mixing_stays_within_a_block_of_the_weights(spark):
     assert source_mix.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_keeps_the_weights_however_long_it_runs(spark):
+    weights = {"0": 1 / 3} | {str(i): 2 / 57 for i in range(1, 20)}
+    # One block per document; source 0 has a third of them.
+    docs = spark.range(114_000).selectExpr(
+        "id AS doc_id", "'t' AS text", "CAST(if(id % 3 = 0, 0, 1 + id div 3 % 19) AS string) AS source")
+    rows = source_mix.mix_sources(docs, weights, block_chars=1).select("source", "block", "slot").toPandas()
+    assert len(rows) == 114_000 and rows["slot"].is_unique
+    assert (rows["block"] - rows["source"].map(weights) * rows["slot"]).abs().max() < 2
+
+
 def test_quality_score_on_held_out_documents(spark, sf001):
     from pyspark.sql import functions as F
 
