@@ -91,6 +91,13 @@ def test_personal_data_spans(spark):
     assert got == {1: [("email", 2, 10), ("ip", 12, 20)], 2: [("card", 0, 19), ("phone", 20, 37)], 3: [], 4: []}
 
 
+def test_phone_numbers_without_a_country_code_are_accepted(spark):
+    # Made-up numbers.
+    texts = [(i, f"call +1 555123{4000 + i} on 2024-01-{10 + i} for 3.{10 + i}") for i in range(40)]
+    found = personal_data.find_personal_data(frame(spark, [*texts, (99, "call 555-123-4567 now")])).where("doc_id = 99").first()
+    assert found.strict == [] and [(s.kind, s.start, s.end) for s in found.spans] == [("phone", 5, 17)]
+
+
 def test_license_labels(spark):
     texts = [(1, "Some code.\nReleased under the MIT License. More under the mit license"), (2, None),
              (3, "this is licensed under the GNU general public license, version 3"), (4, "the license of a mit")]
