@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import decontaminate, line_dedup, ngram_join, quality_ranking, source_mix
+from cadenza.llm.text import NOT_WHITE_SPACE_RUN
 from cadenza.operators.keys import stage
 from cadenza.sources.tables import read_input
 
@@ -23,8 +24,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds; ``n_chars`` follows the text."""
-    result = line_dedup.deduplicate_lines(docs).drop("n_lines", "n_dropped")
+    """Documents without the lines that an earlier document holds; ``n_chars`` follows the text.
+
+    Documents that had words and have none left are dropped.
+    """
+    # Only lines with words are ever dropped.
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(NOT_WHITE_SPACE_RUN)
+    result = line_dedup.deduplicate_lines(docs).where(~F.coalesce(emptied, F.lit(False))).drop("n_lines", "n_dropped")
     return result.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from cadenza.llm import (decontaminate, license_scan, line_dedup, ngram_join, personal_data, quality_ranking,
                          quality_rules, source_mix)
 
@@ -38,6 +39,12 @@ def test_line_dedup_keeps_lines_of_the_first_document(spark):
     assert rows[2].text is None and rows[2].n_lines == 1 and rows[5].text == ""
 
 
+def test_documents_emptied_by_the_line_stage_are_dropped(spark):
+    texts = [(1, "a line of words"), (2, "a line of words\n "), (3, ""), (4, None), (5, "a line of words\nmore")]
+    rows = corpus_pipeline.drop_repeated_lines(spark, frame(spark, texts), "").collect()
+    assert {r.doc_id: r.text for r in rows} == {1: "a line of words", 3: "", 4: None, 5: "more"}
+
+
 def test_similar_documents_match_all_pairs(spark, prose):
     def shingles(text, n=3):
         w = (text or "").lower().split()
