@@ -13,5 +13,8 @@ Every module holds one operator over a table of documents (``doc_id``, ``text``,
 - ``ngram_join``: groups of documents with nearly equal word n-gram sets;
 - ``source_mix``: interleaving sources to target weights;
 - ``license_scan``: license notices inside documents;
-- ``quality_rules``: length, symbol, repetition and distribution rules.
+- ``quality_rules``: length, symbol, repetition and distribution rules;
+- ``whitening``: embedding vectors along their strongest components, at unit variance;
+- ``manifest``: a hash tree over all documents, with a proof per document;
+- ``repeated_bytes``: long byte strings that an earlier document already holds, removed.
 """
