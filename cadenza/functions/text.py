@@ -33,6 +33,12 @@ def state_of_location(col) -> Column:
     return F.btrim(F.element_at(F.split(_c(col), ","), -1), F.lit(" \t\n\u000b\f\r"))
 
 
+def folder_of(path) -> Column:
+    """A path before its last slash; empty without one."""
+    p = _c(path)
+    return F.when(p.contains("/"), F.regexp_replace(p, r"/[^/]*\z", "")).otherwise("")
+
+
 def strict_number(col, to_type: str, what: str) -> Column:
     """Parse text as a number of ``to_type``; any non-number fails the job.
 

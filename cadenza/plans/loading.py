@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cadenza.operators.filters import is_play, plays
 from cadenza.operators.keys import dense_ids, stage
+from cadenza.operators.partitions import is_written
 from cadenza.plans import keyed
 from cadenza.schemas import PLAY_LOG
 from cadenza.session import work_dir
@@ -29,6 +30,7 @@ from cadenza.sinks import path_exists
 from cadenza.sources.tables import read_input
 
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
+RESTART_COMMITS = "log_file string, plays bigint, run string"
 RESTART_FACT_COLUMNS = ["log_file", "ts", "userId", "level", "sessionId", "location", "userAgent", "song",
                         "artist", "length"]
 
@@ -37,14 +39,9 @@ def _batch_path(root: str, table: str, batch: int) -> str:
     return f"{root}/{table}/batch={batch:05d}"
 
 
-def _is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` was completed; a stopped one leaves the folder without the marker."""
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     path = f"{root}/_commits"
-    if not _is_written(spark, path):
+    if not is_written(spark, path):
         return []
     return sorted(r.batch for r in spark.read.parquet(path).select("batch").distinct().collect())
 
@@ -54,7 +51,7 @@ def committed_fact_rows(spark: SparkSession, root: str, before: int) -> int:
     commit records (one small row per batch), so ids continue without
     rereading earlier facts."""
     path = f"{root}/_commits"
-    if not _is_written(spark, path):
+    if not is_written(spark, path):
         return 0
     total = (spark.read.parquet(path).where(F.col("batch") < before).dropDuplicates(["batch"])
              .agg(F.sum("fact_rows")).first()[0])
@@ -116,7 +113,7 @@ def file_batches(log: DataFrame, files_per_batch: int, root: str) -> tuple[DataF
     spark = log.sparkSession
     plan_path = f"{root}/_plan"
     files = log.select("log_file").distinct()
-    if not _is_written(spark, plan_path):
+    if not is_written(spark, plan_path):
         stage(_number_files(files, files_per_batch, 0), "log-file-batches").write.mode("overwrite").parquet(plan_path)
     else:
         planned = spark.read.parquet(plan_path)
@@ -155,7 +152,7 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
     log = read_input(spark, input_dir, "play_log")
     catalog = read_input(spark, input_dir, "song_catalog")
     for name, build in (("songs", keyed.songs), ("artists", keyed.artists)):
-        if not _is_written(spark, f"{root}/{name}"):
+        if not is_written(spark, f"{root}/{name}"):
             build(catalog).write.mode("overwrite").parquet(f"{root}/{name}")
     songs = spark.read.parquet(f"{root}/songs")
     artists = spark.read.parquet(f"{root}/artists")
@@ -239,8 +236,7 @@ def resume_load(spark: SparkSession, input_dir: str, output_dir: str | None = No
     log = read_input(spark, input_dir, "play_log")
     ledger = read_input(spark, input_dir, "load_commits").where(F.col("committed_at").isNotNull()) \
         .select("log_file")
-    if path_exists(spark, f"{root}/commits"):
-        ledger = ledger.unionByName(spark.read.parquet(f"{root}/commits").select("log_file"))
+    ledger = ledger.unionByName(_restart_commits(spark, root).select("log_file"))
     pending = log.select("log_file").distinct().join(ledger.distinct(), "log_file", "left_anti")
     rows = log.join(pending, "log_file", "left_semi")
     plays(rows).select(*RESTART_FACT_COLUMNS).write.mode("overwrite").parquet(f"{root}/songplays/run={run}")
@@ -249,12 +245,23 @@ def resume_load(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return spark.read.parquet(f"{root}/commits/run={run}").select("log_file", "plays")
 
 
+def _restart_commits(spark: SparkSession, root: str) -> DataFrame:
+    """The commits of earlier restart runs.
+
+    A run's commits become visible together, when its write is complete; a run that
+    stopped before that leaves a folder without data files.
+    """
+    if not path_exists(spark, f"{root}/commits"):
+        return spark.createDataFrame([], RESTART_COMMITS)
+    return spark.read.schema(RESTART_COMMITS).parquet(f"{root}/commits")
+
+
 def committed_restart_facts(spark: SparkSession, root: str) -> DataFrame:
     """The fact rows of restart runs that recorded their commits.  A run that
     stopped between writing facts and recording commits left rows no commit
     covers; its files will be loaded again by the next run, so those rows are
     not part of the table."""
-    runs = spark.read.parquet(f"{root}/commits").select("run").distinct()
+    runs = _restart_commits(spark, root).select("run").distinct()
     schema = StructType([PLAY_LOG[c] for c in RESTART_FACT_COLUMNS] + [StructField("run", StringType())])
     facts = spark.read.schema(schema).parquet(f"{root}/songplays")
     return facts.join(F.broadcast(runs), "run", "left_semi").select(*RESTART_FACT_COLUMNS)

@@ -1,3 +1,5 @@
+import pytest
+
 from cadenza.plans import keyed, loading
 from cadenza.plans.catalog import users_level_upsert
 from tests.oracle import assert_matches_sql
@@ -94,3 +96,14 @@ def test_a_batch_scans_only_its_range_of_files(spark, sf0001, tmp_path):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     spark.conf.set("spark.sql.maxMetadataStringLength", limit)
     assert f"GreaterThanOrEqual(log_file,{names[0]})" in plan and f"LessThanOrEqual(log_file,{names[-1]})" in plan
+
+
+@pytest.mark.parametrize("left", [["songplays/run=stopped/_temporary"], ["songplays/run=stopped", "commits/run=stopped/_temporary/0"]])
+def test_restart_after_a_stop_during_its_first_run(spark, sf0001, tmp_path, left):
+    # Folders as a stopped write leaves them: there, but without data or marker.
+    for folder in left:
+        (tmp_path / folder).mkdir(parents=True)
+    loaded = loading.resume_load(spark, sf0001, str(tmp_path))
+    assert_matches_sql(loaded, sf0001, loading.RESTART_AFTER_STOP_SQL)
+    assert loading.resume_load(spark, sf0001, str(tmp_path)).count() == 0
+    assert loading.committed_restart_facts(spark, str(tmp_path)).count() == sum(r.plays for r in loaded.collect())
