@@ -13,7 +13,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cadenza.plans import activity, approximate, catalog, graph, keyed, lake, loading, reports, serving, warehouse
+from cadenza.plans import (activity, approximate, catalog, deliveries, graph, keyed, lake, lake_changes, listening,
+                           loading, lookups, reports, serving, warehouse)
 from cadenza.session import build_session
 
 # Jobs that take (spark, input_dir, output_dir) and write their own tables.
@@ -26,6 +27,9 @@ LOADERS = {
     "catalog-ingest": catalog.catalog_drop_ingest,
     "incremental-load": loading.load_incremental,
     "restart-load": loading.resume_load,
+    "warehouse-append": deliveries.warehouse_monthly_append,
+    "lake-refresh": lake_changes.lake_late_refresh,
+    "lake-erasure": lake_changes.cancelled_user_erasure,
 }
 
 # Jobs that take (spark, input_dir) and return rows to store.
@@ -48,6 +52,10 @@ REPORTS = {
     "churned-users": activity.churned_users,
     "session-gap-rebuild": activity.session_gap_rebuild,
     "user-agent-breakdown": activity.user_agent_breakdown,
+    "peak-concurrent-streams": listening.peak_concurrent_streams,
+    "listening-streaks": listening.listening_streaks,
+    "songs-missing-from-catalog": listening.songs_missing_from_catalog,
+    "stored-lookups": lookups.serving_stored_lookups,
     "log-file-inventory": reports.log_file_inventory,
     "late-event-report": reports.late_event_report,
     "load-counts": reports.load_counts,

@@ -47,7 +47,10 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def orphan_references(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
-    """One-row count of fact rows whose non-NULL ``fk`` has no equal ``pk``."""
+    """One-row count of fact rows whose non-NULL ``fk`` has no equal ``pk``.
+
+    The fact is counted per key before the join, so only distinct keys are moved.
+    """
     keys = dim.select(F.col(pk).alias(fk)).distinct()
-    return (fact.where(F.col(fk).isNotNull()).select(fk).join(keys, fk, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations")))
+    counts = fact.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.join(keys, fk, "left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"))

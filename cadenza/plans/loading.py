@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cadenza.operators.filters import is_play, plays
 from cadenza.operators.keys import dense_ids, stage
+from cadenza.operators.merge import last_per_key
 from cadenza.operators.partitions import is_written
 from cadenza.plans import keyed
 from cadenza.schemas import PLAY_LOG
@@ -29,6 +30,8 @@ from cadenza.session import work_dir
 from cadenza.sinks import path_exists
 from cadenza.sources.tables import read_input
 
+# After so many batches the users are stored whole, so that readers have few changes to merge.
+WHOLE_USERS_EVERY = 16
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 RESTART_COMMITS = "log_file string, plays bigint, run string"
 RESTART_FACT_COLUMNS = ["log_file", "ts", "userId", "level", "sessionId", "location", "userAgent", "song",
@@ -96,6 +99,25 @@ def merge_users(current: DataFrame, batch_plays: DataFrame) -> DataFrame:
         stored.alias("_stored"), first.alias("_first"), last.alias("_last"))
 
 
+def current_users(spark: SparkSession, root: str, done: Sequence[int]) -> DataFrame:
+    """The users after the committed batches ``done``, with their ordering keys.
+
+    A batch stores only the users that it changed.  The newest version of each user
+    wins over those of earlier batches and of the last whole copy.
+    """
+    whole = [b for b in done if (b + 1) % WHOLE_USERS_EVERY == 0]
+    base = _batch_path(root, "users_whole", whole[-1]) if whole else f"{root}/users_start"
+    users = spark.read.parquet(base)
+    later = [b for b in done if not whole or b > whole[-1]]
+    if not later:
+        return users
+    versions = users.withColumn("_version", F.lit(-1))
+    for batch in later:
+        changed = spark.read.schema(users.schema).parquet(_batch_path(root, "users", batch))
+        versions = versions.unionByName(changed.withColumn("_version", F.lit(batch)))
+    return last_per_key(versions, ["user_id"], ["_version"], users.columns[1:])
+
+
 def _number_files(files: DataFrame, files_per_batch: int, first_batch: int) -> DataFrame:
     # The numbering window runs over one row per file name.
     position = F.row_number().over(Window.orderBy("log_file")) - 1
@@ -160,8 +182,8 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
     time_like = keyed.time_dim(log.limit(0))
 
     done = committed_batches(spark, root)
-    users = (spark.read.parquet(_batch_path(root, "users", done[-1])) if done
-             else prior_users(read_input(spark, input_dir, "user_dim_prior")))
+    if not is_written(spark, f"{root}/users_start"):
+        prior_users(read_input(spark, input_dir, "user_dim_prior")).write.mode("overwrite").parquet(f"{root}/users_start")
     mapping, batches = file_batches(log, files_per_batch, root)
     for number in range(batches):
         if number in done:
@@ -175,9 +197,14 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
             seen = seen.where(F.col("start_time").between(float(lo), float(hi)))
         new_time = keyed.time_dim(batch_plays).join(seen.select("start_time"), "start_time", "left_anti")
         new_time.write.mode("overwrite").parquet(_batch_path(root, "time", number))
-        users = merge_users(users, batch_plays)
-        users.write.mode("overwrite").parquet(_batch_path(root, "users", number))
-        users = spark.read.parquet(_batch_path(root, "users", number))
+        earlier = [b for b in done if b < number]
+        playing = batch_plays.select(F.col("userId").try_cast("bigint").alias("user_id")).distinct()
+        changed = merge_users(current_users(spark, root, earlier).join(playing, "user_id", "left_semi"), batch_plays)
+        changed.write.mode("overwrite").parquet(_batch_path(root, "users", number))
+        if (number + 1) % WHOLE_USERS_EVERY == 0:
+            stored = spark.read.schema(changed.schema).parquet(_batch_path(root, "users", number))
+            others = current_users(spark, root, earlier).join(stored.select("user_id"), "user_id", "left_anti")
+            others.unionByName(stored).write.mode("overwrite").parquet(_batch_path(root, "users_whole", number))
         so_far = committed_fact_rows(spark, root, number)
         p = batch_plays.select("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist",
                                "length")
@@ -200,7 +227,7 @@ def star_counts(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     parts = [
         spark.read.parquet(*[_batch_path(root, "time", b) for b in done]).select(F.lit("time").alias("table_name")),
-        spark.read.parquet(_batch_path(root, "users", done[-1])).select(F.lit("users").alias("table_name")),
+        current_users(spark, root, done).select(F.lit("users").alias("table_name")),
         spark.read.parquet(*[_batch_path(root, "songplays", b) for b in done])
         .select(F.lit("songplays").alias("table_name")),
     ]
@@ -214,7 +241,7 @@ def final_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     done = committed_batches(spark, root)
     return {
         "time": spark.read.parquet(*[_batch_path(root, "time", b) for b in done]),
-        "users": spark.read.parquet(_batch_path(root, "users", done[-1])).select(*USER_COLUMNS),
+        "users": current_users(spark, root, done).select(*USER_COLUMNS),
         "songplays": spark.read.parquet(*[_batch_path(root, "songplays", b) for b in done]),
     }
 

@@ -3,8 +3,8 @@ query-shaped tables keyed for their lookups.
 
 Records are ordered by (file_path, line_no) of their source line; when several
 records share a table key, the last one wins whole.  Key fields and lengths
-must parse as numbers, otherwise the job fails.  Each table is stored with all
-rows of a partition key in one file, sorted by its clustering key.
+must parse as numbers, otherwise the job fails.  Each table is stored with the
+rows of a partition key together, sorted by its clustering key.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import strict_number
+from cadenza.operators.keys import stage
 from cadenza.operators.merge import last_per_key
 from cadenza.schemas import CSV_EVENT, EXTRACT, EXTRACT_FIELDS
 from cadenza.session import work_dir
@@ -74,9 +75,9 @@ def by_title(ext: DataFrame) -> DataFrame:
 
 
 def store_clustered(df: DataFrame, path: str, partition_key: list[str], clustering: list[str]) -> None:
-    """Write with every partition key inside one file, sorted by the key and
-    then the clustering columns."""
-    (df.repartition(*partition_key).sortWithinPartitions(*partition_key, *clustering)
+    """Write the rows of each partition key together, sorted by the key and then
+    the clustering columns.  A very heavy key is split over several files."""
+    (df.hint("rebalance", *partition_key).sortWithinPartitions(*partition_key, *clustering)
      .write.mode("overwrite").parquet(path))
 
 
@@ -184,10 +185,16 @@ def load_tables(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 
 def clustered_session_store(spark: SparkSession, input_dir: str, output_dir: str | None = None,
-                            buckets: int = 16, table: str = "song_info_by_session") -> DataFrame:
-    """The by-session table bucketed by session_id and sorted by item."""
+                            buckets: int | None = None, table: str = "song_info_by_session") -> DataFrame:
+    """The by-session table bucketed by session_id and sorted by item.
+
+    By default there are about a million rows in a bucket, and 16 to 10,000 buckets.
+    """
     out = (output_dir or work_dir(spark, "serving")).rstrip("/")
     df = by_session(_extract(spark, input_dir))
+    if buckets is None:
+        df = stage(df, "by-session")
+        buckets = min(10_000, max(16, df.count() // 1_000_000))
     return write_bucketed(df, table, f"{out}/{table}_bucketed", ["session_id"], ["itemInSession"], buckets)
 
 

@@ -58,12 +58,3 @@ def parse_song_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         value = F.when(ok, F.try_variant_get(F.col("_v"), f"$.{name}", SPARK_TYPE[kind]))
         cols += [present.alias(f"{name}__present"), ok.alias(f"{name}__ok"), value.alias(name)]
     return df.select("*", *cols).drop("_v")
-
-
-def extract_paths(lines: DataFrame, paths: dict[str, tuple[str, str]], line_col: str = "line") -> DataFrame:
-    """Typed columns from JSON text by an ordered mapping of
-    ``column -> (JSON path, Spark type)``, as a bulk loader with a path list
-    does.  Each line is parsed once into a VARIANT; a missing path or a value
-    that does not fit its type gives NULL."""
-    v = F.try_parse_json(F.col(line_col))
-    return lines.select(*[F.try_variant_get(v, path, dtype).alias(name) for name, (path, dtype) in paths.items()])

@@ -107,3 +107,18 @@ def test_restart_after_a_stop_during_its_first_run(spark, sf0001, tmp_path, left
     assert_matches_sql(loaded, sf0001, loading.RESTART_AFTER_STOP_SQL)
     assert loading.resume_load(spark, sf0001, str(tmp_path)).count() == 0
     assert loading.committed_restart_facts(spark, str(tmp_path)).count() == sum(r.plays for r in loaded.collect())
+
+
+def test_a_batch_stores_only_users_who_played(spark, sf0001, tmp_path, monkeypatch):
+    from cadenza.sources.tables import read_input
+    monkeypatch.setattr(loading, "WHOLE_USERS_EVERY", 3)
+    root = str(tmp_path)
+    loading.load_incremental(spark, sf0001, root, files_per_batch=12)
+    log = read_input(spark, sf0001, "play_log").where("page = 'NextSong' AND try_cast(userId AS bigint) IS NOT NULL")
+    mapping, batches = loading.file_batches(log, 12, root)
+    assert batches > 4
+    for batch in range(batches):
+        stored = spark.read.parquet(f"{root}/users/batch={batch:05d}")
+        assert stored.count() == loading.rows_of_batch(log, mapping, batch).select("userId").distinct().count()
+    upsert = sorted(map(tuple, users_level_upsert(spark, sf0001).collect()), key=repr)
+    assert sorted(map(tuple, loading.final_tables(spark, root)["users"].collect()), key=repr) == upsert
