@@ -242,13 +242,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_shin
 
     Documents are linked when ``100 * intersection >= percent * union`` of
     their sets of ``n``-word shingles; a text of fewer words is one shingle.
-    ``component_id`` is the smallest ``doc_id`` reachable by links.
+    ``component_id`` is the smallest ``doc_id`` reachable by links.  ``percent`` is
+    from 72 to 100: further apart, linked sets would not lie in neighbouring size bands.
 
     A document without words is linked with nothing.  A row without ``doc_id``
     gets a NULL component.  Rows with equal ``doc_id`` are one document, linked
     if any of its texts is.  Other columns are ignored; an empty table gives an
     empty result.
     """
+    if not 100 <= percent * BAND_RATIO <= 100 * BAND_RATIO:
+        raise ValueError(f"percent must be from 72 to 100, not {percent}")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sizes = stage(rows.mapInPandas(
         _summaries(n), "doc_id long, n_shingles long, print_a long, print_b long, bitmap binary"), "sizes")

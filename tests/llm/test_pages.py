@@ -1,6 +1,9 @@
 """Page operators on small rows made up for these tests."""
 
+import math
+import re
 import zlib
+from collections import Counter
 
 from cadenza.llm import url_filter, warc
 
@@ -38,5 +41,32 @@ def test_rules_and_word_model(spark):
 
 
 def test_run_together_names_are_segmented():
-    cost = {"free": 1.0, "garden": 1.0, "den": 1.0, "gar": 3.0}
-    assert url_filter.segment("freegarden", cost, 9.0) == ["free", "garden"]
+    words = [(0, 4, 1.0), (4, 10, 1.0), (7, 10, 1.0), (4, 7, 3.0)]
+    assert url_filter.segment("freegarden", words, 9.0) == ["free", "garden"]
+    assert url_filter.segment("xfree", [(1, 5, 1.0)], 9.0) == ["free"] and url_filter.segment("abc", [], 9.0) == []
+
+
+def test_verdicts_match_plain_naive_bayes(spark):
+    urls = [f"http://{a}{b}.{c}/{d}" for a in ("casino", "tea", "best") for b in ("", "-house", "house") for c in ("net", "biz")
+            for d in ("", "win/jackpot" if a == "casino" else "garden", "q" * 5000)] + ["http://jackpotwin.net/", "http://tea.net/win"]
+    pages = spark.createDataFrame([(i, u, 1) for i, u in enumerate([*urls, urls[0], "", None])], "page_id long, url string, name int")
+    got = {r.page_id: r for r in url_filter.filter_urls(pages).collect()}
+    assert len(got) == len(urls) + 3
+    # Every name of these addresses is cut at its known words, which are easy to list here.
+    known = ["casino", "tea", "best", "house", "net", "biz"]
+
+    def words(text):
+        return re.findall("|".join(known), text)
+
+    distinct = {u: words(u.split("://")[1]) for u in urls}
+    blocked = {u: "casino" in u.split("/")[2] for u in urls}
+    bad, good = (Counter(w for u, ws in distinct.items() if blocked[u] == b for w in ws) for b in (True, False))
+    every = set(bad) | set(good)
+    total = [sum(c[w] + url_filter.SMOOTHING for w in every) for c in (bad, good)]
+    odds = {w: math.log((bad[w] + .1) / total[0]) - math.log((good[w] + .1) / total[1]) for w in every}
+    prior = math.log((sum(blocked.values()) + 1) / (len(urls) - sum(blocked.values()) + 1))
+    for i, url in enumerate(urls):
+        assert abs(got[i].score - prior - sum(odds[w] for w in distinct[url])) < 1e-9, url
+        assert got[i].verdict == ("block" if got[i].score > 0 else "allow")
+    assert got[len(urls) + 1].verdict == got[len(urls) + 2].verdict == "allow"
+    assert url_filter.filter_urls(pages.limit(0)).count() == 0
