@@ -1,15 +1,16 @@
 """Finding benchmark passages in training documents, edited copies included.
 
-Seeds join the two sides: all short word n-grams of the test items.  An edit
-spoils only the n-grams that it touches, so one run of ``n`` unchanged words is
-enough to find a copy.  Frequent n-grams also match elsewhere; such places are
-dropped as soon as they share too few words with the item to reach the wanted
-score.  For the others, Smith-Waterman alignment of the words gives the score,
-which tolerates replaced, added and missing words.
-
-The documents are read in place and never shuffled.  The index of test items
-travels to the tasks in blocks of bounded size, with one pass over the documents
-per block.
+Seeds join the two sides: triples of neighbouring words, with at most one word
+skipped.  So a copy is still found where words were replaced, added or left out
+every few places.  Triples that are far more frequent in the documents than the
+rest of their test item would lead to many places in vain, so only the rare ones
+become seeds.  Places that share too few words with the item to reach the wanted
+score are dropped at once.  For the others, Smith-Waterman alignment of the words
+gives the score.
+
+The documents are read in place and never shuffled.  Test items travel to the
+tasks in blocks of bounded size, with two passes over the documents per block:
+one counts triples, one aligns.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.shingles import plain_word_hashes, shingle_hashes
-from cadenza.operators.keys import stage
+from cadenza.llm.shingles import mix, plain_word_hashes, shingle_hashes
 from cadenza.sources.tables import read_input
 
 RESULT = "doc_id long, item_id long, score double, first_word long, last_word long"
+# Which words after the first one make up a triple.
+STEPS = ((1, 2), (1, 3), (2, 3))
+# Average bytes of a word and the space after it, to size the blocks of test items.
+WORD_BYTES = 6
 
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -46,29 +50,85 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _item_grams(n: int):
+def triples(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place, hash) of all triples; a text of one or two words has one hash for all of it."""
+    if len(words) < 3:
+        return np.zeros(min(1, len(words)), np.int64), shingle_hashes(words, 3)
+    first = mix(words)
+    places, hashes = [], []
+    for second, third in STEPS:
+        count = max(0, len(words) - third)
+        pair = mix(first[:count] + words[second:second + count])
+        places.append(np.arange(count))
+        hashes.append(mix(pair + words[third:third + count]))
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+class SeedIndex:
+    """Sorted hashes with a small table in front, which tells most absent hashes at once."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = hashes
+        self.mask = np.uint64((1 << max(16, 4 + len(hashes).bit_length())) - 1)
+        self.table = np.zeros(int(self.mask) + 1, bool)
+        self.table[hashes & self.mask] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place, low, high): which of ``hashes`` occur, and where in the index."""
+        at = np.flatnonzero(self.table[hashes & self.mask])
+        low, high = (np.searchsorted(self.hashes, hashes[at], side=side) for side in ("left", "right"))
+        found = high > low
+        return at[found], low[found], high[found]
+
+
+def _document_counts(known: np.ndarray):
+    """(place, docs): how many documents of a batch hold each of the ``known`` hashes."""
+    index = SeedIndex(known)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(known), np.int64)
         for frame in frames:
-            for item, text in zip(frame["item_id"], frame["text"]):
-                grams = shingle_hashes(plain_word_hashes(text), n)
-                yield pd.DataFrame({"item_id": item, "pos": np.arange(len(grams)), "gram": grams.view(np.int64)})
+            for text in frame["text"]:
+                _, low, _ = index.find(triples(plain_word_hashes(text))[1])
+                total[np.unique(low)] += 1
+        place = np.flatnonzero(total)
+        yield pd.DataFrame({"place": place, "docs": total[place]})
     return run
 
 
-def _matches(n: int, seeds: pd.DataFrame, items: dict[int, np.ndarray], min_score: float):
-    grams, owner, place = (seeds[c].to_numpy() for c in ("gram", "item_id", "pos"))
+def rare_seeds(docs: DataFrame, words: list[np.ndarray], frequent: float) -> pd.DataFrame:
+    """(hash, item, place) sorted by hash, for the triples of each item that are rare in ``docs``.
+
+    A triple is left out if it is in more than the share ``frequent`` of all documents and also four
+    times as frequent as most of its item's triples.  So a passage that very many
+    documents copy keeps its seeds.
+    """
+    found = [triples(w) for w in words]
+    seeds = pd.DataFrame({"hash": np.concatenate([h for _, h in found]), "place": np.concatenate([p for p, _ in found]),
+                          "item": np.repeat(np.arange(len(words)), [len(h) for _, h in found])}).sort_values("hash", kind="stable")
+    known, inverse = np.unique(seeds["hash"].to_numpy(), return_inverse=True)
+    counts = docs.select("text").mapInPandas(_document_counts(known), "place long, docs long").groupBy("place").agg(
+        F.sum("docs").alias("docs")).toPandas()
+    per_hash = np.zeros(len(known), np.int64)
+    per_hash[counts["place"].to_numpy()] = counts["docs"]
+    seeds["docs"] = per_hash[inverse]
+    usual = seeds.groupby("item")["docs"].transform("quantile", 0.7)
+    return seeds[seeds["docs"] <= np.maximum(4 * usual, frequent * docs.count())]
+
+
+def _matches(seeds: pd.DataFrame, ids: list[int], items: list[np.ndarray], min_score: float):
+    index, owner, place = SeedIndex(seeds["hash"].to_numpy()), seeds["item"].to_numpy(), seeds["place"].to_numpy()
 
     def passages(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(item, start, end) of the places in a document where an item may reach ``min_score``."""
-        found = shingle_hashes(words, n).view(np.int64)
-        low, high = np.searchsorted(grams, found), np.searchsorted(grams, found, side="right")
-        hits = np.flatnonzero(high > low)
+        at, found = triples(words)
+        hits, low, high = index.find(found)
         if not len(hits):
             return
-        count = (high - low)[hits]
-        seed = np.repeat(low[hits] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        count = high - low
+        seed = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         # Where the item would start if this seed is in its place.
-        start, item = np.repeat(hits, count) - place[seed], owner[seed]
+        start, item = np.repeat(at[hits], count) - place[seed], owner[seed]
         order = np.lexsort((start, item))
         start, item = start[order], item[order]
         begin = 0
@@ -92,46 +152,47 @@ def _matches(n: int, seeds: pd.DataFrame, items: dict[int, np.ndarray], min_scor
                 for item, start, end in passages(words):
                     query = items[item]
                     score, last = alignment(query, words[start:end])
-                    if score >= min_score * len(query) and score > best.get(item, (0,))[0]:
+                    share = score / len(query)
+                    if share >= min_score and share > best.get(ids[item], (0,))[0]:
                         back = words[start:start + last + 1][::-1]
                         first = start + last - alignment(query[::-1], back)[1]
-                        best[item] = (score, first, start + last)
-                out += [(doc, item, score / len(items[item]), a, b) for item, (score, a, b) in best.items()]
+                        best[ids[item]] = (share, first, start + last)
+                out += [(doc, item, *found) for item, found in best.items()]
             yield pd.DataFrame(out, columns=["doc_id", "item_id", "score", "first_word", "last_word"])
     return run
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 3, min_score: float = 0.4,
-               block_words: int = 4_000_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4, frequent: float = 0.01,
+               block_words: int = 1_000_000) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word): test items found in ``docs``.
 
     ``score`` is the alignment score over the item's length, 1 for a full copy;
-    results have at least ``min_score``.  A copy is found if it has ``n``
-    unchanged words of the item in a row.  The index is sent to tasks in blocks
-    of about ``block_words`` words.
+    results have at least ``min_score``.  A copy is found if three words of the
+    item follow each other in it, where one word may have been replaced, added or
+    left out between them.  ``frequent`` is explained at ``rare_seeds``.  Items are
+    sent to tasks in blocks of about ``block_words`` words.
 
     Words are lower-cased runs of letters and digits, so case and punctuation
     do not matter.  Items and documents without words match nothing, as do rows
-    with a NULL id.  An item with fewer than ``n`` words has one seed, all its
-    words.  Items with equal texts are all reported.  Equal document rows give
-    equal result rows.
+    with a NULL id.  An item of one or two words is found only in documents of
+    just these words.  All texts of one ``item_id`` are searched for, and the best
+    one is reported.  Items with equal texts are all reported.  Equal document rows
+    give equal result rows.  Other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    items = benchmark.where("item_id IS NOT NULL").select(
-        F.col("item_id").cast("bigint").alias("item_id"), "text").dropDuplicates(["item_id"])
-    grams = stage(items.mapInPandas(_item_grams(n), "item_id long, pos long, gram long"), "item-grams")
-    blocks = max(1, -(-grams.count() // block_words))
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
+        F.col("item_id").cast("bigint").alias("item_id"), "text").dropDuplicates()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // (WORD_BYTES * block_words)) or 1
     found = []
     for block in range(blocks):
-        mine = F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block
-        # At most about block_words rows, whatever the size of the benchmark.
-        seeds = grams.where(mine).toPandas().sort_values(["gram", "item_id", "pos"])
-        if seeds.empty:
-            continue
-        texts = items.where(mine).toPandas()
-        words = {int(i): plain_word_hashes(t) for i, t in zip(texts["item_id"], texts["text"])}
-        found.append(docs.mapInPandas(_matches(n, seeds, words, min_score), RESULT))
+        # All texts of an item are in one block, of about block_words words whatever the size of the benchmark.
+        texts = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas()
+        words = [(int(i), w) for i, t in zip(texts["item_id"], texts["text"]) if len(w := plain_word_hashes(t))]
+        if words:
+            ids, hashes = [i for i, _ in words], [w for _, w in words]
+            found.append(docs.mapInPandas(_matches(rare_seeds(docs, hashes, frequent), ids, hashes, min_score), RESULT))
     if not found:
         return spark.createDataFrame([], RESULT)
     return reduce(DataFrame.unionByName, found)

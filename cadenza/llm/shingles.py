@@ -50,8 +50,14 @@ def plain_words(text: str | None) -> list[bytes]:
 
 
 def plain_word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash per word of ``plain_words``."""
-    words = plain_words(text)
-    if not words:
+    """A 64-bit hash per word of ``plain_words``: a sum over its letters, each mixed with its place."""
+    data = np.frombuffer((text or "").encode("utf-8", "replace").translate(_PLAIN), np.uint8)
+    inside = data != 32
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    if not len(edges):
         return np.empty(0, np.uint64)
-    return pd.util.hash_array(np.array(words, dtype=object), categorize=len(words) > 500)
+    lengths = edges[1::2] - edges[::2]
+    starts = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(starts, lengths)
+    letters = mix((place.astype(np.uint64) << np.uint64(8) | data[inside]) + _ODD[0])
+    return mix(np.add.reduceat(letters, starts))

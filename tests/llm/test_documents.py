@@ -80,13 +80,57 @@ def test_leaks_are_found_in_edited_copies(spark):
     assert decontaminate.find_leaks(frame(spark, []), items.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("every", [4, 5])
-def test_leaks_are_found_with_every_few_words_replaced(spark, every):
-    item = [f"w{i}" for i in range(40)]
-    edited = " ".join(w if i % every else "changed" for i, w in enumerate(item))
-    found = decontaminate.find_leaks(spark.createDataFrame([(1, edited)], "doc_id long, text string"),
-                                     spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
-    assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)] and found[0].score >= 1 - 2 / every
+def test_edited_copies_match_an_alignment_of_all_pairs(spark):
+    rng = random.Random(9)
+    common = [f"common{i}" for i in range(30)]
+    items = [[rng.choice(common) if rng.random() < .3 else f"w{rng.randrange(5000)}" for _ in range(rng.choice([12, 30, 60]))] for _ in range(25)]
+
+    def edited(words, kind, every):
+        for i, word in enumerate(words):
+            if i % every:
+                yield word
+            elif kind != "missing":
+                yield from ["new"] if kind == "replaced" else [word, "new"]
+
+    texts = []
+    for item in items:
+        for kind, every in (("replaced", 3), ("replaced", 4), ("missing", 3), ("missing", 4), ("added", 2), ("added", 3)):
+            noise = [rng.choice(common) for _ in range(80)]
+            texts.append(" ".join([*noise[:40], *edited(item, kind, every), *noise[40:]]))
+    texts += [" ".join(rng.choice(common) for _ in range(200)) for _ in range(50)]
+    hashes = [decontaminate.plain_word_hashes(" ".join(i)) for i in items]
+    want = {}
+    for doc, text in enumerate(texts):
+        words = decontaminate.plain_word_hashes(text)
+        for item, query in enumerate(hashes):
+            score = decontaminate.alignment(query, words)[0] / len(query)
+            if score >= 0.4:
+                want[doc, item] = score
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"), block_words=300).collect()
+    got = {(r.doc_id, r.item_id): r.score for r in found}
+    assert len(want) > 100 and len(got) == len(found)
+    assert set(got) <= set(want) and len(got) >= 0.95 * len(want)
+    assert sum(got[k] == want[k] for k in got) >= 0.98 * len(got)
+
+
+def test_all_texts_of_an_item_are_searched(spark):
+    one, other = " ".join(f"a{i}" for i in range(20)), " ".join(f"b{i}" for i in range(20))
+    docs = [(1, one), (2, other), (3, "two words"), (4, "exactly two words")]
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(7, one), (7, other), (7, one), (8, "Two words!")], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(1, 7, 1.0), (2, 7, 1.0), (3, 8, 1.0)]
+
+
+def test_frequent_triples_are_no_seeds(spark):
+    phrase = "at the end of the day"
+    docs = spark.createDataFrame([(i, f"{phrase} x{i}") for i in range(300)], "doc_id long, text string")
+    items = [decontaminate.plain_word_hashes(f"{' '.join(f'q{i}' for i in range(30))} {phrase}"), decontaminate.plain_word_hashes(phrase)]
+    seeds = decontaminate.rare_seeds(docs, items, 0.01)
+    # The phrase leads nowhere from the long item, but it is all that the short one has.
+    assert seeds[seeds["item"] == 0]["docs"].max() == 0 and set(seeds[seeds["item"] == 1]["docs"]) == {300}
 
 
 def test_personal_data_spans(spark):
