@@ -1,87 +1,98 @@
 """Interleaving documents of several sources to target weights.
 
 Each source's documents are cut into blocks of about equal text length.  Time
-runs in slots, one block each.  A binary tree joins the sources, the two
-lightest parts first.  Every part deals its slots to its two halves by rounding
-their shares, so the slot of any block follows from its number alone, by one
-division per level of the tree.  After any number of slots t, a source of
-weight w (of 1 in total) has had ``w * t`` blocks, give or take less than two,
-for as long as it has blocks.  Weights are rounded to 1 / ``UNITS``, which adds
-at most about half a block in the first billion slots.
+runs in slots, one block each.  Weights become whole shares of a cycle of slots.
+A source with ``share`` of ``cycle`` slots may place its block k (from 0) from
+slot ``floor(k * cycle / share)`` on, and has to before slot
+``ceil((k + 1) * cycle / share)``.  Every slot goes to the released block with
+the earliest deadline.  On one sequence of slots this order meets every
+deadline (Pfair scheduling), so after any number of slots t a source has had
+less than one block more or less than ``t * share / cycle``, for as long as it
+has blocks.
+
+After a cycle every source has had exactly its share, and the same order starts
+again.  So only one cycle is ever scheduled, whatever the number of documents,
+and the slot of a block follows from its number by one join.
 """
 
 from __future__ import annotations
 
-import heapq
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.text import with_value
+from cadenza.operators.keys import stage
 from cadenza.sources.tables import read_input
 
 # Documents without a source form a source of their own under this name.
 NO_SOURCE = ""
-# Weights are whole multiples of 1 / UNITS, so that slots are exact in 64 bits.
-UNITS = 2 ** 30
+# Slots scheduled in one go; keeps the arrays that grow slot by slot short.
+STRETCH = 500
 
 
-def source_weights(docs: DataFrame, weights: dict[str, float] | None = None,
-                   temperature: float = 0.7) -> dict[str, float]:
-    """The weight of each source in ``docs``, 1 in total.
+def source_shares(sizes: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.7,
+                  cycle: int = 2 ** 20) -> DataFrame:
+    """(source, share) for each source of ``sizes`` (source, n): its slots in a cycle of about ``cycle``.
 
     Without ``weights`` a source weighs its number of documents to the power
     ``temperature``, which lifts small sources.  A source missing from
-    ``weights`` weighs as much as the smallest one named.
+    ``weights`` weighs as much as the smallest one named.  Every source has at
+    least one slot.
     """
-    # One row per source, not per document.
-    sizes = docs.groupBy(F.coalesce("source", F.lit(NO_SOURCE)).alias("source")).agg(
-        F.count(F.lit(1)).alias("n")).collect()
     if weights:
-        raw = {r["source"]: weights.get(r["source"], min(weights.values())) for r in sizes}
+        named = F.create_map(*[F.lit(x) for source, weight in weights.items() for x in (source, float(weight))])
+        weight = F.coalesce(F.try_element_at(named, F.col("source")), F.lit(float(min(weights.values()))))
     else:
-        raw = {r["source"]: r["n"] ** temperature for r in sizes}
-    total = sum(raw.values())
-    return {source: weight / total for source, weight in raw.items()}
+        weight = F.pow("n", F.lit(temperature))
+    weighed = sizes.select("source", weight.alias("weight"))
+    total = weighed.agg(F.sum("weight").alias("total"))
+    share = F.greatest(F.round(F.col("weight") / F.col("total") * cycle), F.lit(1)).cast("bigint")
+    return weighed.crossJoin(F.broadcast(total)).select("source", share.alias("share"))
 
 
-def source_places(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
-    """(source, path): the way from each source to the root of the tree.
+def fair_cycle(demand: DataFrame) -> DataFrame:
+    """(source, turn, slot, share, cycle): the slot of each source's blocks within one cycle.
 
-    A step has the weights of the part and of the part it belongs to, in units
-    of 1 / ``UNITS``, and whether it is the first of the two halves.
+    ``demand`` has (source, share, blocks), one row per source.  The schedule
+    ends after the last slot that ``blocks`` can need, or after the cycle.
     """
-    parent, weight = {}, {i: max(1, round(weights[s] * UNITS)) for i, s in enumerate(sorted(weights))}
-    heap = [(w, i) for i, w in weight.items()]
-    heapq.heapify(heap)
-    while len(heap) > 1:
-        (a, first), (b, second) = heapq.heappop(heap), heapq.heappop(heap)
-        joined = len(weight)
-        weight[joined] = a + b
-        parent[first], parent[second] = (joined, 1), (joined, 0)
-        heapq.heappush(heap, (a + b, joined))
-    paths = []
-    for i in range(len(weights)):
-        path = []
-        while i in parent:
-            up, first = parent[i]
-            path.append({"part": weight[i], "whole": weight[up], "first": first})
-            i = up
-        paths.append(path)
-    step = pa.struct([(name, pa.int64()) for name in ("part", "whole", "first")])
-    return spark.createDataFrame(pa.table({"source": pa.array(sorted(weights), pa.string()),
-                                           "path": pa.array(paths, pa.list_(step))}))
-
-
-def slot_of(block: str, path: str) -> Column:
-    """The slot of a source's block, counted from 0."""
-    def up(turn: Column, step: Column) -> Column:
-        # floor(((2 * turn + 1) * whole - first) / (2 * part)), in parts that fit 64 bits.
-        return with_value(F.struct((turn * 2 + 1).alias("n"), (step["part"] * 2).alias("d")), lambda x: (
-            _div(x["n"], x["d"]) * step["whole"] + _div((x["n"] % x["d"]) * step["whole"] - step["first"], x["d"])))
-
-    return F.aggregate(path, F.col(block).cast("bigint"), up)
+    def window(turn: Column, share: Column) -> Column:
+        return F.struct(_div(turn * F.col("cycle"), share).alias("release"),
+                        _div((turn + 1) * F.col("cycle") + share - 1, share).alias("deadline"),
+                        turn.alias("turn"), share.alias("share"))
+
+    def place(state: Column, slot: Column) -> Column:
+        """Give ``slot`` to the released block with the earliest deadline; the first source wins ties."""
+        due = F.array_min(F.transform(state["next"], lambda x, i: F.when(
+            x["release"] <= slot, F.struct(x["deadline"].alias("deadline"), i.alias("i"), x["turn"].alias("turn")))))
+        return with_value(due, lambda d: F.struct(
+            F.transform(state["next"], lambda x, i: F.when(i == d["i"], window(x["turn"] + 1, x["share"]))
+                        .otherwise(x)).alias("next"),
+            F.concat(state["placed"], F.array(F.struct(d["i"].alias("i"), d["turn"].alias("turn")))).alias("placed")))
+
+    none = F.array().cast("array<struct<i:int,turn:bigint>>")
+
+    def stretch(state: Column, number: Column) -> Column:
+        slots = F.sequence(number * STRETCH, F.least((number + 1) * STRETCH, F.col("slots")) - 1)
+        start = F.struct(state["next"].alias("next"), none.alias("placed"))
+        return with_value(F.aggregate(slots, start, place), lambda s: F.struct(
+            s["next"].alias("next"), F.concat(state["placed"], F.array(s["placed"])).alias("placed")))
+
+    # One row for all sources.
+    plan = demand.agg(F.sort_array(F.collect_list(F.struct("source", "share", "blocks"))).alias("sources"),
+                      F.sum("share").alias("cycle")).where("cycle IS NOT NULL")
+    needed = F.array_max(F.transform("sources", lambda x: F.ceil(x["blocks"] * F.col("cycle") / x["share"])))
+    plan = plan.withColumn("slots", F.least(needed, F.col("cycle")))
+    start = F.struct(F.transform("sources", lambda x: window(F.lit(0).cast("bigint"), x["share"])).alias("next"),
+                     F.array().cast("array<array<struct<i:int,turn:bigint>>>").alias("placed"))
+    stretches = F.sequence(F.lit(0).cast("bigint"), _div(F.col("slots") - 1, F.lit(STRETCH)))
+    order = F.aggregate(stretches, start, stretch, lambda s: s["placed"])
+    placed = (plan.select("sources", "cycle", F.posexplode(order).alias("stretch", "order"))
+              .select("sources", "cycle", "stretch", F.posexplode("order").alias("at", "block")))
+    source = F.get("sources", F.col("block.i"))
+    return placed.select(source["source"].alias("source"), F.col("block.turn").alias("turn"),
+                         (F.col("stretch").cast("bigint") * STRETCH + F.col("at")).alias("slot"),
+                         source["share"].alias("share"), "cycle")
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -90,13 +101,14 @@ def _div(a: Column, b: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 50_000,
-                temperature: float = 0.7, buckets: int = 1024) -> DataFrame:
+                temperature: float = 0.7, buckets: int = 1024, cycle: int = 2 ** 20) -> DataFrame:
     """Add ``block`` and ``slot`` to ``docs``: reading by ``slot`` interleaves the sources to their weights.
 
     Every row stays, once.  Within a source, rows follow a fixed pseudo-random
     order, and a block is the next ``block_chars`` characters of it (a longer
     document belongs to the block in which it starts).  A source that runs out
-    leaves its slots empty; the others keep their pace.
+    leaves its slots empty; the others keep their pace.  Weights are rounded to
+    whole slots of a cycle of about ``cycle``.
 
     To number the rows of one very large source without sorting them in one
     task, its rows are dealt to ``buckets`` buckets by hash; each bucket counts
@@ -113,19 +125,24 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
                        F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"))
     rows = rows.withColumn("bucket", F.pmod("order", F.lit(buckets)).cast("int"))
     # At most one row per source and bucket.
+    sums = stage(rows.groupBy("source", "bucket").agg(F.sum("chars").alias("sum"), F.count(F.lit(1)).alias("n")),
+                 "source-buckets")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("source", "bucket").agg(F.sum("chars").alias("sum"))
-              .select("source", "bucket", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("start")))
+    starts = sums.select("source", "bucket", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("start"))
+    sizes = sums.groupBy("source").agg(F.sum("n").alias("n"), (F.floor(F.sum("sum") / block_chars) + 1).alias("blocks"))
+    demand = source_shares(sizes, weights, temperature, cycle).join(sizes, "source").select("source", "share", "blocks")
+    turns = stage(fair_cycle(demand), "fair-cycle")
+    shares = turns.where("turn = 0").select("source", "share")
+
     inside = (Window.partitionBy("source", "bucket").orderBy("order")
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = (rows.withColumn("inside", F.coalesce(F.sum("chars").over(inside), F.lit(0)))
-              .join(starts, ["source", "bucket"])
-              .withColumn("block", F.floor((F.col("start") + F.col("inside")) / F.lit(block_chars))))
-    places = source_places(docs.sparkSession, source_weights(docs, weights, temperature))
-    slots = (placed.select("source", "block").distinct().join(places, "source")
-             .select("source", "block", slot_of("block", "path").alias("slot")))
-    out = placed.join(slots, ["source", "block"])
-    return out.select(*[F.col(f"row.`{c}`").alias(c) for c in columns], "block", "slot")
+              .join(starts, ["source", "bucket"]).join(shares, "source")
+              .withColumn("block", F.floor((F.col("start") + F.col("inside")) / F.lit(block_chars)))
+              .withColumn("turn", F.col("block") % F.col("share")).withColumn("round", _div(F.col("block"), F.col("share"))))
+    out = placed.drop("share").join(turns.drop("share"), ["source", "turn"])
+    slot = F.col("round") * F.col("cycle") + F.col("slot")
+    return out.select(*[F.col(f"row.`{c}`").alias(c) for c in columns], "block", slot.alias("slot"))
 
 
 def source_mix_schedule(spark: SparkSession, input_dir: str) -> DataFrame:

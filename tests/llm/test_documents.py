@@ -192,7 +192,26 @@ def test_mixing_keeps_the_weights_however_long_it_runs(spark):
         "id AS doc_id", "'t' AS text", "CAST(if(id % 3 = 0, 0, 1 + id div 3 % 19) AS string) AS source")
     rows = source_mix.mix_sources(docs, weights, block_chars=1).select("source", "block", "slot").toPandas()
     assert len(rows) == 114_000 and rows["slot"].is_unique
-    assert (rows["block"] - rows["source"].map(weights) * rows["slot"]).abs().max() < 2
+    assert (rows["block"] - rows["source"].map(weights) * rows["slot"]).abs().max() < 1
+
+
+def test_blocks_are_placed_between_release_and_deadline(spark):
+    rng = random.Random(3)
+    for n in (1, 2, 7, 30):
+        shares = {f"s{i}": rng.choice([1, 2, 9, 50, 300]) for i in range(n)}
+        cycle = sum(shares.values())
+        rows = source_mix.fair_cycle(spark.createDataFrame(
+            [(s, share, 10 ** 6) for s, share in shares.items()], "source string, share long, blocks long")).collect()
+        assert sorted(r.slot for r in rows) == list(range(cycle))
+        assert Counter(r.source for r in rows) == shares
+        assert all(r.turn * cycle // r.share <= r.slot < -(-(r.turn + 1) * cycle // r.share) for r in rows)
+
+
+def test_the_order_repeats_after_a_cycle(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'t' AS text", "if(id % 3 = 0, 'a', 'b') AS source")
+    rows = source_mix.mix_sources(docs, {"a": 1, "b": 2}, block_chars=1, cycle=30).toPandas()
+    assert sorted(rows["slot"]) == list(range(3000))
+    assert (rows["block"] - rows["source"].map({"a": 1 / 3, "b": 2 / 3}) * rows["slot"]).abs().max() < 1
 
 
 def test_quality_score_on_held_out_documents(spark, sf001):
