@@ -118,9 +118,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     are kept and share a block or follow each other.  ``block`` and ``slot``
     columns of ``docs`` are replaced.  An empty table gives an empty result.
     """
-    columns = [c for c in docs.columns if c not in ("block", "slot")]
+    # Numbered names can't clash with the columns added here, and unused columns are pruned before the shuffle.
+    columns = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("block", "slot")}
     order = F.xxhash64("doc_id", "text")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+    rows = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in columns.items()],
                        F.coalesce("source", F.lit(NO_SOURCE)).alias("source"), order.alias("order"),
                        F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"))
     rows = rows.withColumn("bucket", F.pmod("order", F.lit(buckets)).cast("int"))
@@ -142,7 +143,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
               .withColumn("turn", F.col("block") % F.col("share")).withColumn("round", _div(F.col("block"), F.col("share"))))
     out = placed.drop("share").join(turns.drop("share"), ["source", "turn"])
     slot = F.col("round") * F.col("cycle") + F.col("slot")
-    return out.select(*[F.col(f"row.`{c}`").alias(c) for c in columns], "block", slot.alias("slot"))
+    return out.select(*[F.col(name).alias(c) for c, name in columns.items()], "block", slot.alias("slot"))
 
 
 def source_mix_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
