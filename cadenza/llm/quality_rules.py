@@ -5,7 +5,8 @@ common words: the distribution of character classes, and of common words among
 all words, over every document of that language.  The distance is the square
 root of the Jensen-Shannon divergence to base 2, from 0 (equal) to 1
 (disjoint).  A document passes when some language is near enough in both
-distributions.  Short documents give noisy histograms, so each distance counts
+distributions.  The common-word distance is divided by that of a text without
+any common word, so 1 means as far away as such a text.  Short documents give noisy histograms, so each distance counts
 only from a minimum length on.
 
 Everything is a column expression over the document's own row.  Only the
@@ -14,6 +15,8 @@ references, a few hundred numbers, pass between rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,14 +71,16 @@ def with_profile(docs: DataFrame) -> DataFrame:
     the histograms ``chars`` and ``common``.  A NULL text counts as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_WHITE_SPACE_RUN))
-    plain = [c for c in docs.columns if c not in PROFILE]
+    # Numbered names can't clash with the columns added here.
+    plain = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in PROFILE}
     # Each step's arrays are columns of their own, so they are computed once.
-    parts = docs.select(*[f"`{c}`" for c in plain], words_of(F.col("text")).alias("words"),
+    parts = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in plain.items()], text.alias("text"), words_of(F.col("text")).alias("words"),
                         F.regexp_replace(text, "[\\p{Ll} \\t\\n\\x0B\\f\\r]+", "").alias("rest"))
     parts = parts.withColumn("word_chars", F.length(F.array_join("words", "")).cast("bigint"))
-    return parts.select(
-        *[f"`{c}`" for c in plain],
+    text = F.col("text")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_WHITE_SPACE_RUN))
+    profiles = parts.select(
+        *plain.values(),
         F.size("words").cast("bigint").alias("n_words"),
         "word_chars",
         (F.length("rest") - F.length(F.translate("rest", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
@@ -83,6 +88,7 @@ def with_profile(docs: DataFrame) -> DataFrame:
         F.coalesce(_repeated_words(F.col("words")), F.lit(0)).cast("bigint").alias("n_repeat_words"),
         character_histogram(text, F.col("word_chars"), F.col("rest")).alias("chars"),
         word_histogram(F.col("words")).alias("common"))
+    return profiles.select(*[F.col(name).alias(c) for c, name in plain.items()], *PROFILE)
 
 
 def character_histogram(text: Column, word_chars: Column, rest: Column) -> Column:
@@ -130,6 +136,13 @@ def js_distance(histogram: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
+def distance_without(reference: list[float]) -> float:
+    """Jensen-Shannon distance between reference shares and a text whose words all fall in the last place."""
+    q = reference[-1]
+    own = math.log2(2 / (1 + q)) + (q * math.log2(2 * q / (1 + q)) if q else 0)
+    return math.sqrt(max(0.0, own + 1 - q) / 2)
+
+
 def language_references(profiles: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Per known language: mean shares of character classes and of common words over all its documents.
 
@@ -148,7 +161,7 @@ def language_references(profiles: DataFrame) -> dict[str, tuple[list[float], lis
 
 
 def apply_rules(profiles: DataFrame, min_words: int = 50, max_char_distance: float = 0.25,
-                max_word_distance: float = 0.3, min_words_for_distance: int = 200) -> DataFrame:
+                max_word_distance: float = 0.97, min_words_for_distance: int = 200) -> DataFrame:
     """Add ``base_failed``, ``char_distance``, ``word_distance`` and ``kept`` to profiled documents.
 
     ``profiles`` comes from ``with_profile`` and is read twice (once for the
@@ -156,20 +169,25 @@ def apply_rules(profiles: DataFrame, min_words: int = 50, max_char_distance: flo
     ``min_words`` words, or over half of them repeated.  The distances are to
     the nearest language.  ``kept``: the base rules pass and the character
     distance is small enough; from ``min_words_for_distance`` words on, the
-    common-word distance must be as well.  If no document has a known
+    common-word distance must be as well, which a text without common words
+    never reaches.  If no document has a known
     language, there is nothing to compare with and the distances are 0.
     """
     references = language_references(profiles)
 
-    def nearest(name: str, part: int) -> Column:
-        distances = [js_distance(F.col(name), reference[part]) for reference in references.values()]
+    def nearest(distances: list[Column]) -> Column:
         return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
 
+    char_distances = [js_distance(F.col("chars"), chars) for chars, _ in references.values()]
+    # A language whose documents hold no common word says nothing about them.
+    word_distances = [js_distance(F.col("common"), common) / distance_without(common)
+                      for _, common in references.values() if distance_without(common) > 0]
+
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     near = (F.col("char_distance") <= max_char_distance) & (
         (F.col("n_words") < min_words_for_distance) | (F.col("word_distance") <= max_word_distance))
-    return (profiles.withColumns({"base_failed": failed, "char_distance": nearest("chars", 0),
-                                  "word_distance": nearest("common", 1)})
+    return (profiles.withColumns({"base_failed": failed, "char_distance": nearest(char_distances),
+                                  "word_distance": nearest(word_distances)})
             .withColumn("kept", ~F.col("base_failed") & near))
 
 

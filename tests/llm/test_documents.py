@@ -170,6 +170,21 @@ def test_rule_counts_match_a_plain_count(spark, prose):
     assert got[950].n_dup_lines == 1 and got[950].n_symbols == 2 and not got[951].kept
 
 
+def test_long_texts_without_common_words_fail(spark):
+    rng = random.Random(4)
+    rare, common = [f"{a}{b}" for a in ("vor", "mul", "tes") for b in ("ina", "ok", "ep", "ust")], quality_rules.COMMON_WORDS["en"]
+    for share in (0.1, 0.3, 0.6):
+        texts = [" ".join(rng.choice(common if rng.random() < share else rare) for _ in range(400)) for _ in range(20)]
+        texts += [" ".join(rng.choice(rare) + str(i % 7) * (i % 50 == 0) for i in range(n)) for n in (100, 400, 4000)]
+        docs = spark.createDataFrame([(i, t, "en" if i < 20 else None, "w", 1, "t") for i, t in enumerate(texts)],
+                                     "doc_id long, text string, lang string, words string, rest int, chars string")
+        rules = quality_rules.apply_rules(quality_rules.with_profile(docs), max_char_distance=1).collect()
+        far = {r.doc_id: r.word_distance for r in rules}
+        assert all(far[i] < 0.97 for i in range(20)) and all(far[i] >= 0.999 for i in (20, 21, 22))
+        assert rules[0].words == "w" and rules[0].rest == 1
+    assert quality_rules.apply_rules(quality_rules.with_profile(docs.limit(0))).count() == 0
+
+
 def test_mixing_stays_within_a_block_of_the_weights(spark):
     docs = spark.createDataFrame([(i, "t" * 100, "a" if i % 4 else ("b" if i % 8 else None)) for i in range(4000)],
                                  "doc_id long, text string, source string")
