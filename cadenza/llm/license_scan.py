@@ -37,7 +37,8 @@ NOTICES = {
     "bsd-3": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
 }
 RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
-          "labels string, score double")
+          "labels string, score double, "
+          "blocks array<struct<label:string,first_word:long,last_word:long,share:double>>")
 
 
 def _word_counts(words: frozenset[bytes]):
@@ -63,52 +64,60 @@ def phrase_places(words: list[bytes], phrase: list[bytes]) -> list[int]:
             out.append(at)
 
 
-def containment(words: list[bytes], notice: list[bytes], threshold: float) -> float:
-    """The largest share of ``notice`` (distinct words, rarest first) that one stretch of ``words`` holds.
+def matching_stretches(words: list[bytes], notice: list[bytes], threshold: float) -> list[tuple[int, int, float]]:
+    """(first word, last word, share) of every stretch of ``words`` that holds enough of ``notice``.
 
-    A stretch has half as many words again as the notice.  Shares below
-    ``threshold`` count as 0.
+    ``notice`` has distinct words, rarest first.  A stretch has at most half as
+    many words again as the notice.  Stretches do not overlap; one that can be
+    extended to hold more of the notice is.
     """
     size, needed = len(notice), math.ceil(threshold * len(notice))
-    length, members, best = size + size // 2, set(notice), 0
+    length, members = size + size // 2, set(notice)
     if len(words) < needed:
-        return 0.0
-    for rank, word in enumerate(notice[:size - needed + 1]):
-        if size - rank <= best:
-            break
-        for at in phrase_places(words, [word]):
-            low, high = max(0, at - length + 1), min(len(words), at + length)
-            counts: Counter[bytes] = Counter()
-            for end in range(low, high):
-                if words[end] in members:
-                    counts[words[end]] += 1
-                if end - length >= low and words[end - length] in members:
-                    counts[words[end - length]] -= 1
-                    if not counts[words[end - length]]:
-                        del counts[words[end - length]]
-                best = max(best, len(counts))
-            if best == size:
-                return 1.0
-    return best / size if best >= needed else 0.0
+        return []
+    rare = sorted(at for word in notice[:size - needed + 1] for at in phrase_places(words, [word]))
+    found: list[tuple[int, int, int]] = []
+    last: dict[bytes, int] = {}
+    scanned, completed = 0, 0
+    for at in rare:
+        for end in range(max(scanned, at - length + 1), min(len(words), at + length)):
+            if words[end] not in members:
+                continue
+            last[words[end]] = end
+            inside = [place for place in last.values() if place > end - length]
+            if len(inside) < needed:
+                continue
+            before = [stretch[1] for stretch in found[-2:]]
+            later = [place for place in inside if not before or place > before[-1]]
+            if len(later) >= needed:
+                found.append((min(later), end, len(later)))
+                completed = end
+                continue
+            # A longer stretch still covers the word that completed the first match, and leaves the one before alone.
+            longer = [place for place in inside if len(before) < 2 or place > before[0]]
+            if len(longer) > found[-1][2] and min(longer) <= completed:
+                found[-1] = (min(longer), end, len(longer))
+        scanned = max(scanned, at + length)
+    return [(first, end, count / size) for first, end, count in found]
 
 
 def _scan(phrases: list[tuple[list[bytes], str]], notices: list[tuple[list[bytes], str]], threshold: float):
     def one(text: str | None) -> tuple:
         words = plain_words(text)
         present = set(words)
-        places, base, labels, score = [], set(), set(), 0.0
+        places, base, blocks = [], set(), []
         for phrase, label in phrases:
             if present.issuperset(phrase) and (found := phrase_places(words, phrase)):
                 places += found
                 base.add(label)
         for notice, label in notices:
             if len(present.intersection(notice)) >= threshold * len(notice):
-                share = containment(words, notice, threshold)
-                score = max(score, share)
-                if share:
-                    labels.add(label)
+                blocks += [{"label": label, "first_word": first, "last_word": last, "share": share}
+                           for first, last, share in matching_stretches(words, notice, threshold)]
+        labels = base.union(block["label"] for block in blocks)
+        score = 1.0 if base else max((block["share"] for block in blocks), default=0.0)
         return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
-                ",".join(sorted(base | labels)), 1.0 if base else score)
+                ",".join(sorted(labels)), score, blocks)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [field.split()[0] for field in RESULT.split(", ")]
@@ -126,7 +135,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     Words are lower-cased runs of letters and digits.  ``n_base`` counts the
     places of ``phrases``; ``first_word`` and ``last_word`` are the smallest and
     largest of them.  ``labels`` adds the licenses whose notices are contained
-    to at least ``threshold``.  ``score`` is the largest containment, 1 for a
+    to at least ``threshold``, and ``blocks`` has every stretch that contains
+    one, notice by notice, so wordings of one license may overlap.  ``score`` is the largest containment, 1 for a
     phrase and 0 for none.  A NULL or empty text has no words and empty labels.
     Every row gives one row, with a NULL ``doc_id`` if it has none.
     """

@@ -158,6 +158,35 @@ def test_license_labels(spark):
     assert got[3].labels == "gpl-3" and got[3].base_labels == "" and got[4].labels == ""
 
 
+def test_license_stretches_match_all_windows():
+    rng = random.Random(8)
+    notice = [f"n{i}".encode() for i in range(10)]
+    for _ in range(300):
+        words = [rng.choice([*notice, b"x", b"y"]) for _ in range(rng.choice([0, 5, 20, 60]))]
+        for _ in range(rng.choice([0, 1, 3])):
+            copy = [w for w in notice if rng.random() > 0.08]
+            at = rng.randrange(len(words) + 1)
+            words[at:at] = copy
+        found = license_scan.matching_stretches(words, notice, 0.8)
+        windows = [len(set(words[i:i + 15]) & set(notice)) for i in range(max(1, len(words) - 14))]
+        assert bool(found) == (max(windows) >= 8)
+        assert all(len(set(words[a:b + 1]) & set(notice)) == round(10 * share) >= 8 and b - a < 15 for a, b, share in found)
+        assert all(x[1] < y[0] for x, y in zip(found, found[1:]))
+        # No matching window is left between or beside the stretches.
+        edges = [-1, *[e for a, b, _ in found for e in (a, b)], len(words)]
+        gaps = [words[a + 1:b] for a, b in zip(edges[::2], edges[1::2])]
+        assert all(len(set(gap[i:i + 15]) & set(notice)) < 8 for gap in gaps for i in range(len(gap)))
+
+
+def test_every_notice_of_a_document_is_returned(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    row = license_scan.scan_licenses(frame(spark, [(1, f"{notice} a b {notice}\n{notice}"), (2, None)])).orderBy("doc_id").collect()
+    assert [(b.label, b.first_word, b.last_word, b.share) for b in row[0].blocks] == [
+        ("apache-2", 0, 7, 1.0), ("apache-2", 10, 17, 1.0), ("apache-2", 18, 25, 1.0)]
+    assert row[1].blocks == []
+    assert license_scan.scan_licenses(frame(spark, [])).count() == 0
+
+
 def test_rule_counts_match_a_plain_count(spark, prose):
     texts = prose + [(950, "a b c a b c a b\nline one\nline one\n# $ x"), (951, "q " * 80)]
     got = {r.doc_id: r for r in quality_rules.apply_rules(quality_rules.with_profile(frame(spark, texts))).collect()}
