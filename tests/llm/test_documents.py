@@ -142,6 +142,16 @@ def test_personal_data_spans(spark):
     assert got == {1: [("email", 2, 10), ("ip", 12, 20)], 2: [("card", 0, 19), ("phone", 20, 37)], 3: [], 4: []}
 
 
+def test_spans_of_long_texts_full_of_numbers(spark):
+    from pyspark.sql import functions as F
+
+    text = "é" + " ".join(str(i % 997) for i in range(50_000))
+    docs = spark.createDataFrame([(text,), ("",), ("no digits",)], "text string")
+    got = [r[0] for r in docs.select(personal_data.find_spans(F.col("text"), "[0-9]+")).collect()]
+    assert [(s.start, s.end, s.value) for s in got[0]] == [(*m.span(), m.group()) for m in re.finditer("[0-9]+", text)]
+    assert got[1:] == [[], []]
+
+
 def test_phone_numbers_without_a_country_code_are_accepted(spark):
     # Made-up numbers.
     texts = [(i, f"call +1 555123{4000 + i} on 2024-01-{10 + i} for 3.{10 + i}") for i in range(40)]
