@@ -28,6 +28,7 @@ from cadenza.plans import keyed
 from cadenza.schemas import PLAY_LOG
 from cadenza.session import work_dir
 from cadenza.sinks import path_exists
+from cadenza.sources.files import log_files_per_batch
 from cadenza.sources.tables import read_input
 
 # After so many batches the users are stored whole, so that readers have few changes to merge.
@@ -162,9 +163,11 @@ def rows_of_batch(log: DataFrame, mapping: DataFrame, number: int) -> DataFrame:
 
 
 def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None = None,
-                     files_per_batch: int = 24) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Apply the log to the keyed star batch by batch, committing after each.
 
+    Without ``files_per_batch`` the size of the log decides (``log_files_per_batch``).
+
     Songs and artists are loaded first (keyed rules), users start from the
     prior users dimension, time and songplays start empty.  Batches already
     committed in ``output_dir`` are skipped, so a stopped run resumes.
@@ -184,7 +187,7 @@ def load_incremental(spark: SparkSession, input_dir: str, output_dir: str | None
     done = committed_batches(spark, root)
     if not is_written(spark, f"{root}/users_start"):
         prior_users(read_input(spark, input_dir, "user_dim_prior")).write.mode("overwrite").parquet(f"{root}/users_start")
-    mapping, batches = file_batches(log, files_per_batch, root)
+    mapping, batches = file_batches(log, files_per_batch or log_files_per_batch(log), root)
     for number in range(batches):
         if number in done:
             continue
