@@ -7,8 +7,8 @@ feature differences gives w.  The score threshold is a quantile of the scores
 of good documents, so it states how many of them may be lost.
 
 Features describe the form of the text only.  Everything runs as column
-expressions and Spark ML; documents are read once to train (only labelled rows
-get features) and once to score, and no text is shuffled.
+expressions and Spark ML; documents are read once to train and once to score,
+and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -71,9 +71,9 @@ class QualityModel:
         return odds / (1 + odds)
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, pairs_per_document: int = 10,
+def fit_quality_model(docs: DataFrame, labels: DataFrame, pairs_per_document: int = 10,
                       lost_good: float = 0.003) -> QualityModel:
-    """Learn from ``labels`` (doc_id, quality 0 or 1), at most ``max_labelled`` of them by hash order.
+    """Learn from all ``labels`` (doc_id, quality 0 or 1).
 
     Good and bad documents meet when a hash puts them into the same bucket;
     the number of buckets gives each good document about
@@ -82,10 +82,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20
     preferences: every weight is 0 and every document passes.
     """
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    # The sample's size is bounded by the parameter, so it can go to every task.
-    rows = with_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+    # Features are taken before the join, which then moves no text.
+    rows = with_features(docs.select("doc_id", "text")).select("doc_id", "features").join(chosen, "doc_id")
     rows = stage(rows.select("doc_id", "quality", "features"), "labelled-features")
     stats = rows.agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"),
                      *[F.stddev(F.get("features", F.lit(i))).alias(f) for i, f in enumerate(FEATURES)]).first()
@@ -107,8 +106,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20
     pairs.unpersist()
     weights = [float(w) * s for w, s in zip(model.coefficients, scale)]
     fitted = QualityModel(weights, 1.0, 0.0)
-    threshold = rows.where("quality = 1").agg(F.percentile(fitted.raw(F.col("features")), F.lit(lost_good))).first()[0]
-    return QualityModel(weights, 1.0, float(threshold))
+    # The exact quantile lies between two neighbours; only the lowest scores are kept to find them.
+    place = lost_good * (stats["good"] - 1)
+    near = rows.where("quality = 1").select(fitted.raw(F.col("features")).alias("raw")).orderBy("raw").offset(int(place)).limit(2).collect()
+    low, high, part = near[0]["raw"], near[-1]["raw"], place - int(place)
+    return QualityModel(weights, 1.0, float(low if not part else (1 - part) * low + part * high))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

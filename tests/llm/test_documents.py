@@ -287,3 +287,17 @@ def test_digest_of_kept_lines(spark, sf0001):
     row = line_dedup.repeated_line_report(spark, sf0001).where("n_dropped = 0").first()
     text = spark.read.parquet(f"{sf0001}/documents.parquet").where(f"doc_id = {row.doc_id}").first().text
     assert row.kept_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_quality_threshold_counts_every_labelled_document(spark):
+    from pyspark.sql import functions as F
+
+    # The one good document with many digits comes last by the hash of its id.
+    ids = spark.range(25_000)
+    last = ids.orderBy(F.xxhash64("id").desc(), "id").first()[0]
+    docs = ids.select(F.col("id").alias("doc_id"), F.when(F.col("id") == last, "some 12 words 34 here").when(
+        F.col("id") % 2 == last % 2, "some plain words stand here").otherwise("12 34 56 78 90 %% %%").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == last % 2).cast("int").alias("quality"))
+    model = quality_ranking.fit_quality_model(docs, labels, lost_good=0.0)
+    score = quality_ranking.score_quality(docs.where(F.col("doc_id") == last), model).first()["score"]
+    assert score >= quality_ranking.CUT
