@@ -111,30 +111,30 @@ def _features() -> Column:
         count("[^0-9]") / F.length(value), *[F.col("before").rlike(words) for words in CONTEXT])])
 
 
-def _selected(spans: DataFrame, precision: float, max_training: int) -> DataFrame:
+def _selected(spans: DataFrame, precision: float) -> DataFrame:
     """The proposed spans that the trees accept; none without both kinds of training rows."""
-    rows = spans.withColumn("features", array_to_vector(_features()))
-    training = rows.where("role <> 'proposed'").withColumn("label", (F.col("role") == "strict").cast("double"))
-    order = F.xxhash64("row", "start", "kind")
-    drawn = stage(training.orderBy(order).limit(max_training).select(
-        "label", "row", "start", "end", "value", "before", (F.pmod(order, F.lit(4)) == 0).alias("held_out")), "drawn-spans")
+    rows = spans.withColumn("features", _features())
+    training = rows.where("role <> 'proposed'").select(
+        (F.col("role") == "strict").cast("double").alias("label"), "row", "start", "end", "features",
+        (F.pmod(F.xxhash64("row", "start", "kind"), F.lit(4)) == 0).alias("held_out"))
     # A part of a real card or phone number is no harmless number.
     real = spans.where("role = 'strict'").select("row", F.col("start").alias("from"), F.col("end").alias("to"))
     inside = (F.col("d.row") == F.col("r.row")) & (F.col("d.label") == 0) & (F.col("from") < F.col("d.end")) & (
         F.col("d.start") < F.col("to"))
-    sample = stage(drawn.alias("d").join(real.alias("r"), inside, "left_anti").select(
-        "label", "value", "before", "held_out"), "span-sample")
-    classes = sample.where("NOT held_out").agg(F.count_distinct("label")).first()[0]
+    # Spans of the same form count as one row with a weight, which keeps the training small.
+    forms = stage(training.alias("d").join(real.alias("r"), inside, "left_anti").groupBy("label", "held_out", "features").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")), "span-forms")
+    classes = forms.where("NOT held_out").agg(F.count_distinct("label")).first()[0]
     proposed = rows.where("role = 'proposed'")
     if classes < 2 or proposed.isEmpty():
         return proposed.limit(0).select("row", "kind", "start", "end")
-    sample = sample.withColumn("features", array_to_vector(_features()))
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(sample.where("NOT held_out"))
+    forms, proposed = (x.withColumn("features", array_to_vector("features")) for x in (forms, proposed))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="weight").fit(forms.where("NOT held_out"))
     # Rounded for both uses, so that a span as likely as the threshold's rows reaches it.
     chance = F.round(vector_to_array("probability")[1], 3)
-    judged = model.transform(sample.where("held_out")).select("label", chance.alias("p"))
+    judged = model.transform(forms.where("held_out")).select("label", "weight", chance.alias("p"))
     # Calibration: the lowest probability from which on enough unseen spans are personal data.
-    levels = judged.groupBy("p").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).orderBy(
+    levels = judged.groupBy("p").agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n")).orderBy(
         F.desc("p")).collect()
     threshold, good, seen = 1.1, 0.0, 0
     for level in levels:
@@ -144,14 +144,14 @@ def _selected(spans: DataFrame, precision: float, max_training: int) -> DataFram
     return model.transform(proposed).where(chance >= max(threshold, 0.5)).select("row", "kind", "start", "end")
 
 
-def find_personal_data(docs: DataFrame, precision: float = 0.95, max_training: int = 20_000) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
     """(doc_id, strict, spans): personal data in the whole text of every row.
 
     Both are arrays of (start, place, kind, end), in code points with the end
     exclusive, sorted by start and then by the order of ``KINDS`` (``place``).
     ``strict`` has the checked matches; ``spans`` adds accepted proposals that
-    do not overlap them, but may overlap each other.  The trees learn from, and
-    are calibrated on, at most ``max_training`` spans.
+    do not overlap them, but may overlap each other.  The trees learn from three
+    quarters of all strict and harmless spans and are calibrated on the others.
 
     NULL and empty texts have no spans.  Every row gives one row, equal rows
     and rows without ``doc_id`` included.  Other columns are ignored.
@@ -178,7 +178,7 @@ def find_personal_data(docs: DataFrame, precision: float = 0.95, max_training: i
         return F.struct(s["start"].alias("start"), F.element_at(order, s["kind"]).alias("place"),
                         s["kind"].alias("kind"), s["end"].alias("end"))
 
-    more = _selected(spans, precision, max_training).groupBy("row").agg(
+    more = _selected(spans, precision).groupBy("row").agg(
         F.collect_list(F.struct("start", "kind", "end")).alias("more"))
     strict = F.array_sort(F.transform(F.filter("found", lambda s: s["role"] == "strict"), sortable))
     out = rows.join(stage(more, "accepted"), "row", "left").select("doc_id", strict.alias("strict"), "more")

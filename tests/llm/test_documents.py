@@ -301,3 +301,15 @@ def test_quality_threshold_counts_every_labelled_document(spark):
     model = quality_ranking.fit_quality_model(docs, labels, lost_good=0.0)
     score = quality_ranking.score_quality(docs.where(F.col("doc_id") == last), model).first()["score"]
     assert score >= quality_ranking.CUT
+
+
+def test_rare_personal_data_is_learned_among_many_numbers(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up numbers; the few phone numbers come last by the hash of their places.
+    order = F.xxhash64(F.col("id"), F.lit(5), F.lit("phone"))
+    phones = {r[0] for r in spark.range(2000).orderBy(order.desc()).limit(40).collect()}
+    texts = [(i, f"call +1 555123{4000 + i}" if i in phones else " ".join(f"3.{10 + k}" for k in range(20))) for i in range(2000)]
+    docs = frame(spark, [*texts, (9999, "call 555-123-4567 now")]).coalesce(1)
+    found = personal_data.find_personal_data(docs).where("doc_id = 9999").first()
+    assert [(s.kind, s.start, s.end) for s in found.spans] == [("phone", 5, 17)]
