@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import time as T
 from cadenza.functions.text import user_present
-from cadenza.operators.filters import plays
+from cadenza.operators.filters import distinct_rows, plays
 from cadenza.operators.keys import stage
 from cadenza.plans import keyed
 from cadenza.sources.tables import read_input
@@ -22,7 +22,7 @@ def concurrent_streams(log: DataFrame) -> DataFrame:
     plays shorter than a second do not stream.
     """
     seconds = F.floor("length")
-    streams = plays(log).dropDuplicates().where(
+    streams = distinct_rows(plays(log), "ts", "length").where(
         (F.col("length") >= 1) & (F.col("length") < F.lit(float("inf"))) & ~F.isnan("length"))
     changes = streams.select(F.explode(F.array(
         F.struct(F.col("ts").alias("at"), F.lit(1).cast("bigint").alias("change")),
