@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.filters import is_play
-from cadenza.streaming.log_stream import EVENT_TIME, distinct_rows, read_log_stream, run_to_end
+from cadenza.streaming.log_stream import EVENT_TIME, distinct_rows, read_log_stream, run_to_end, start_stream
 
 
 def start_hourly(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                 files_per_batch: int = 8, available_now: bool = True):
-    plays = distinct_rows(read_log_stream(spark, source_dir, files_per_batch)).where(is_play())
+                 files_per_batch: int = 8, available_now: bool = True, partitions: int | None = None):
+    plays = distinct_rows(read_log_stream(spark, source_dir, files_per_batch).where(is_play()), "userId")
     per_user = (plays.groupBy(F.window(EVENT_TIME, "1 hour").alias("w"), F.col("userId"))
                 .agg(F.count(F.lit(1)).alias("plays")))
 
@@ -29,9 +29,7 @@ def start_hourly(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
 
     writer = (per_user.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(spark, writer, available_now, partitions)
 
 
 def read_hourly(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -43,6 +41,6 @@ def read_hourly(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def plays_per_hour(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                   files_per_batch: int = 8) -> DataFrame:
-    run_to_end(start_hourly(spark, source_dir, sink_dir, checkpoint_dir, files_per_batch))
+                   files_per_batch: int = 8, partitions: int | None = None) -> DataFrame:
+    run_to_end(start_hourly(spark, source_dir, sink_dir, checkpoint_dir, files_per_batch, partitions=partitions))
     return read_hourly(spark, sink_dir)

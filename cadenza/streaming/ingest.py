@@ -11,25 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators.filters import is_play
-from cadenza.streaming.log_stream import distinct_rows, read_log_stream, run_to_end
+from cadenza.streaming.log_stream import distinct_rows, read_log_stream, run_to_end, start_stream
 
 FACT_COLUMNS = ["ts", "userId", "sessionId", "itemInSession", "artist", "song", "length", "level", "log_file"]
 
 
 def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                 files_per_batch: int = 8, available_now: bool = True):
-    plays = distinct_rows(read_log_stream(spark, source_dir, files_per_batch)).where(is_play())
+                 files_per_batch: int = 8, available_now: bool = True, partitions: int | None = None):
+    plays = distinct_rows(read_log_stream(spark, source_dir, files_per_batch).where(is_play()), *FACT_COLUMNS)
     writer = (plays.select(*FACT_COLUMNS).writeStream.format("parquet").outputMode("append")
               .option("path", table_dir).option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(spark, writer, available_now, partitions)
 
 
 def ingest_plays(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                 files_per_batch: int = 8) -> DataFrame:
+                 files_per_batch: int = 8, partitions: int | None = None) -> DataFrame:
     """Process every file available now, then return the fact table."""
-    run_to_end(start_ingest(spark, source_dir, table_dir, checkpoint_dir, files_per_batch))
+    run_to_end(start_ingest(spark, source_dir, table_dir, checkpoint_dir, files_per_batch, partitions=partitions))
     return read_fact(spark, table_dir)
 
 

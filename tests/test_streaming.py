@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cadenza.plans.activity import gap_sessions
 from cadenza.schemas import PLAY_LOG
 from cadenza.streaming import hourly, ingest, sessions
+from cadenza.streaming.log_stream import ROWS_PER_STATE_PARTITION, state_partitions
 
 DAY = 86_400_000
 BASE = 1_541_030_400_000  # 2018-11-01 00:00:00 UTC
@@ -95,6 +96,27 @@ def test_late_row_bridges_sessions_as_if_on_time(spark, stream_dirs):
     assert bridged and bridged[0].session_end == BASE + 90 * MIN and bridged[0].events == 4
 
 
+def test_state_is_dealt_to_the_partitions_asked_for(spark, stream_dirs):
+    src, out, ckpt = stream_dirs
+    _write_files(spark, src, _files(), 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    ingest.start_ingest(spark, src + "/*", out, ckpt, 4, partitions=3).awaitTermination()
+    assert sorted(d for d in os.listdir(f"{ckpt}/state/0") if d.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_state_partitions_follow_the_rows_up_to_the_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        assert state_partitions(spark.range(10)) == cores
+        assert state_partitions(spark.range(ROWS_PER_STATE_PARTITION * (cores + 1))) == cores + 1
+        assert state_partitions(spark.range(ROWS_PER_STATE_PARTITION * 300)) == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_merge_intervals():
     assert sessions.merge_intervals([[0, 0, 1, 1], [31, 40, 2, 0], [10, 10, 1, 0]], 30) == [[0, 40, 4, 1]]
     assert sessions.merge_intervals([[0, 0, 1, 1], [31, 31, 1, 1]], 30) == [[0, 0, 1, 1], [31, 31, 1, 1]]
