@@ -37,15 +37,16 @@ def connected_components(members: DataFrame, node: str = "node", group: str = "g
 def neighbour_degree(members: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """(node, degree): the exact number of distinct co-members over all of the node's groups.
 
-    Nodes get dense numbers.  A group is a set of bitmaps over these numbers,
-    and a node unites the bitmaps of its groups, map-side first, without ever
-    listing pairs."""
+    Nodes get dense numbers, those in most groups first.  A group is a set of these
+    numbers, kept as 64-bit words with a bit per node; words without a node take no
+    room, so a group stays as small as its nodes however many others there are.  A
+    node unites the words of its groups, map-side first."""
     m = members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     m = stage(m, "degree-members")
-    ids = dense_ids(m.select("n").distinct(), "id", start=0)
-    bits = (m.join(ids, "n").groupBy("g", F.bitmap_bucket_number("id").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits")))
-    united = m.join(bits, "g").groupBy("n", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("seen"))
+    ids = dense_ids(m.groupBy("n").count().orderBy(F.desc("count")).select("n"), "id", start=0)
+    words = (m.join(ids, "n").groupBy("g", F.shiftright("id", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(id % 64 AS INT))")).alias("bits")))
+    united = m.join(words, "g").groupBy("n", "word").agg(F.bit_count(F.bit_or("bits")).alias("seen"))
     return united.groupBy("n").agg((F.sum("seen") - 1).alias("degree")).withColumnRenamed("n", node)
 
 
