@@ -31,27 +31,28 @@ EXACT = "decimal(38,18)"
 ALL_OR_NOTHING = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 
 
-def _fitting(value: Column, kind: DataType, path: str) -> Column:
-    """The JSON value as ``kind``; NULL if missing or null, and a failed job if it does not fit.
+def _fitting(value: Column, json_type: Column, got: Column, kind: DataType, path: str) -> Column:
+    """``got``, the JSON value as ``kind``; NULL if missing or null, and a failed job if it does not fit.
 
     Numbers and truth values can be kept as text, but text is no number.  A number
     must survive the conversion: 1.5 is no integer, and an integer that a double
     would round is refused.
     """
-    json_type, name = F.schema_of_variant(value), kind.simpleString()
-    got = F.try_variant_get(value, "$", name)
+    is_integer = json_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     if isinstance(kind, StringType):
         fits = ~(json_type.startswith("OBJECT") | json_type.startswith("ARRAY"))
     else:
-        is_number = json_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | json_type.startswith("DECIMAL")
+        is_number = is_integer | json_type.isin("FLOAT", "DOUBLE") | json_type.startswith("DECIMAL")
         if isinstance(kind, DoubleType):
-            whole = json_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | json_type.endswith(",0)")
+            whole = is_integer | json_type.endswith(",0)")
             same = F.try_variant_get(value, "$", "decimal(38,0)") == got.try_cast("decimal(38,0)")
             fits = is_number & (F.abs(got) < F.lit(float("inf"))) & (~whole | same)
         else:
-            fits = is_number & (F.try_variant_get(value, "$", EXACT) == got.try_cast(EXACT))
-    refused = F.raise_error(F.concat(F.lit(f"value of {path} does not fit {name}: "), F.to_json(value)))
-    missing = value.isNull() | F.is_variant_null(value)
+            # An integer that is too large for the column has become NULL.
+            fits = F.when(is_integer, got.isNotNull()).otherwise(
+                is_number & (F.try_variant_get(value, "$", EXACT) == got.try_cast(EXACT)))
+    refused = F.raise_error(F.concat(F.lit(f"value of {path} does not fit {kind.simpleString()}: "), F.to_json(value)))
+    missing = json_type.isNull() | (json_type == "VOID")
     return F.when(missing, F.lit(None)).when(F.coalesce(fits, F.lit(False)), got).otherwise(refused)
 
 
@@ -68,8 +69,15 @@ def events_by_path(lines: DataFrame, paths: Sequence[str] = EVENT_PATHS) -> Data
     checked = F.when(is_one_json_object(line), F.try_parse_json(line)).otherwise(
         F.raise_error(F.concat(F.lit("not one JSON object: "), F.coalesce(F.substring(line, 1, 200), F.lit("NULL")))))
     events = lines.select(checked.alias("event"))
-    return events.select(*[_fitting(F.variant_get("event", path, "variant"), f.dataType, path).cast(f.dataType).alias(f.name)
-                           for f, path in zip(fields, paths)])
+    # The checks name each value several times, so it is read from the line before them.
+    read = []
+    for i, (f, path) in enumerate(zip(fields, paths)):
+        value = F.variant_get("event", path, "variant")
+        read += [value.alias(f"value{i}"), F.schema_of_variant(value).alias(f"type{i}"),
+                 F.try_variant_get("event", path, f.dataType.simpleString()).alias(f"got{i}")]
+    return events.select(*read).select(*[
+        _fitting(F.col(f"value{i}"), F.col(f"type{i}"), F.col(f"got{i}"), f.dataType, path).cast(f.dataType).alias(f.name)
+        for i, (f, path) in enumerate(zip(fields, paths))])
 
 
 def stage_events(lines: DataFrame, output_dir: str | None = None, paths: Sequence[str] = EVENT_PATHS) -> DataFrame:
