@@ -1,9 +1,11 @@
 """Graph algorithms on a bipartite membership table (node, group).
 
 Two nodes are linked when some group holds both; the link weight is the number
-of such groups.  Nothing here emits the node pairs of a group (quadratic in
-group size): every step joins the memberships with one value per node or per
-group and aggregates, so each iteration is linear in the memberships.
+of such groups.  Components and PageRank never emit the node pairs of a group
+(quadratic in group size): every step joins the memberships with one value per
+node or per group and aggregates, so each iteration is linear in the memberships.
+Only the count of neighbours joins each node with all 64-bit words of its groups'
+sets: up to a row per pair, down to one for 64 pairs where a group holds most nodes.
 Iteration results are staged as Parquet in the shared work folder, which cuts
 the lineage and survives the loss of executors.
 
